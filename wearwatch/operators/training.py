@@ -131,8 +131,25 @@ class FitResult:
     metrics: dict
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+ROWS_PER_PARTITION = 250_000
+
+
+def _persist(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persist training rows in partitions sized by row count.
+
+    Tree fitting runs several Spark jobs per tree, each with one task per partition, so
+    partitions follow the data volume: few for small data, many at scale.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    want = max(1, -(-n // rows_per_partition))
+    if want < cached.rdd.getNumPartitions():
+        out = cached.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        out = cached.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    cached.unpersist()
+    return out
 
 
 def fit_recipe(parsed: DataFrame, recipe: config.Recipe, by: str = "row",
