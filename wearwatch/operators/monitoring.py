@@ -44,18 +44,22 @@ def units_needing_attention(locked: DataFrame) -> DataFrame:
     return ranked.select("unit_id", "seq", "cycle", "rul_cycles", "status", "attention_rank")
 
 
-def segment_lives(clean: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """life_no per reading: a cycle counter that does not rise starts a new life."""
-    ctx = ordered_context(clean.select("reading_id", "unit_id", "seq", "cycle"),
-                          chunk_size=chunk_size)
+def segment_lives(readings: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
+                  dedupe: str | None = None) -> DataFrame:
+    """life_no per reading: a cycle counter that does not rise starts a new life.
+    ``dedupe`` names a column whose repeated values are copies of one reading."""
+    ctx = ordered_context(readings.select("reading_id", "unit_id", "seq", "cycle"),
+                          chunk_size=chunk_size, dedupe=dedupe)
     return ctx.select("reading_id", "unit_id", "seq", "cycle", "life_no")
 
 
 def with_lives(locked: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
-               initial: str = config.INITIAL_STATUS) -> DataFrame:
+               initial: str = config.INITIAL_STATUS, dedupe: str | None = None) -> DataFrame:
     """Scored readings with life_no and the previous status in the same life
-    (``initial`` at a life's first reading)."""
-    ctx = ordered_context(locked, carry=("cycle", "status"), chunk_size=chunk_size)
+    (``initial`` at a life's first reading). ``dedupe`` names a column whose repeated
+    values are copies of one reading; they are collapsed in the same shuffle."""
+    ctx = ordered_context(locked, carry=("cycle", "status"), chunk_size=chunk_size,
+                          dedupe=dedupe)
     return ctx.withColumn("prev_status", F.when(F.col("life_start"), F.lit(initial))
                           .otherwise(F.col("prev.status"))).drop("prev")
 

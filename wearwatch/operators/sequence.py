@@ -4,17 +4,21 @@ A plain ``Window.partitionBy('unit_id').orderBy('seq')`` sends all readings of a
 one task. One engine can hold a large share of all readings, so that task would sort a
 large share of the whole table. Instead the order key is cut into fixed-size chunks:
 
-1. Rows are windowed by (unit, chunk); each window holds at most ``chunk_size`` readings
-   (``seq`` is unique within a unit). The window gives each row its predecessor inside
-   the chunk and counts the counter resets inside the chunk.
-2. A summary per (unit, chunk) - its first cycle, its last reading and its number of
-   internal resets - is small (one row per chunk). A window over the summaries, ordered
-   by chunk, carries the last reading of the previous chunk and a running reset count.
+1. Rows are hash-partitioned by (unit, chunk) once. Each chunk holds at most
+   ``chunk_size`` readings (``seq`` is unique within a unit), and a hot unit is spread
+   over many tasks. Windows over (unit, chunk) give each row its predecessor inside the
+   chunk and running reset counts, and whole-chunk windows give the chunk's first
+   cycle, last reading and reset total.
+2. One row per chunk carries those chunk values; a window over these summaries (one row
+   per chunk, ordered by chunk) carries the previous chunk's last reading and the resets
+   of all earlier chunks.
 3. The summaries are joined back on (unit, chunk). The first row of a chunk takes the
    previous chunk's last reading as its predecessor; every row's life number is the
    chunk's base plus its running count.
 
-Rows and summaries share the (unit, chunk) partitioning, so the rows are shuffled once.
+Rows and summaries come from the same partitioned subplan, so Spark reuses the one
+exchange of the rows. Copies of a reading share its unit and seq, hence its chunk, so
+``dedupe`` removes them inside the same partitioning without a shuffle of its own.
 """
 
 from __future__ import annotations
@@ -28,31 +32,40 @@ DEFAULT_CHUNK_SIZE = 1 << 16
 
 
 def ordered_context(df: DataFrame, carry: Sequence[str] = ("cycle",), key: str = "unit_id",
-                    order: str = "seq", chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+                    order: str = "seq", chunk_size: int = DEFAULT_CHUNK_SIZE,
+                    dedupe: str | None = None) -> DataFrame:
     """Add ``prev`` (a struct of the ``carry`` columns of the unit's previous reading by
     ``order``, NULL for its first reading), ``life_no`` and ``life_start``.
 
     A life starts at a unit's first reading and at every reading whose ``cycle`` is not
-    above the previous reading's ``cycle`` (an overhaul restarts the counter).
-    ``order`` must be unique within a key.
+    above the previous reading's ``cycle`` (an overhaul restarts the counter). ``order``
+    must be unique within a key once rows sharing the ``dedupe`` column are collapsed.
     """
     carry = list(dict.fromkeys(["cycle", *carry]))
     carried = F.struct(*[F.col(c) for c in carry])
-    rows = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk_size)).cast("bigint"))
+    # A non-nullable chunk key keeps the join from adding a filter to one side only,
+    # which would make the two uses of the rows differ and block exchange reuse.
+    chunk = F.coalesce(F.floor(F.col(order) / F.lit(chunk_size)).cast("bigint"), F.lit(0))
+    rows = df.withColumn("_chunk", chunk)
+    rows = rows.repartition(key, "_chunk")
+    if dedupe:
+        rows = rows.dropDuplicates([key, "_chunk", dedupe])
 
     w_local = Window.partitionBy(key, "_chunk").orderBy(order)
+    w_chunk = Window.partitionBy(key, "_chunk")
     rows = (rows.withColumn("_lp", F.lag(carried).over(w_local))
                 .withColumn("_inner_reset", (F.col("_lp").isNotNull()
                                              & (F.col("cycle") <= F.col("_lp.cycle"))).cast("int"))
                 .withColumn("_local_resets", F.sum("_inner_reset").over(
-                    w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+                    w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .withColumn("_rn", F.row_number().over(w_local))
+                .withColumn("_first_cycle", F.min_by("cycle", order).over(w_chunk))
+                .withColumn("_last", F.max_by(carried, order).over(w_chunk))
+                .withColumn("_n_inner", F.sum("_inner_reset").over(w_chunk)))
 
-    summary = rows.groupBy(key, "_chunk").agg(
-        F.min_by("cycle", order).alias("_first_cycle"),
-        F.max_by(carried, order).alias("_last"),
-        F.sum("_inner_reset").alias("_n_inner"))
     w_chunks = Window.partitionBy(key).orderBy("_chunk")
-    summary = (summary
+    summary = (rows.filter(F.col("_rn") == 1)
+               .select(key, "_chunk", "_first_cycle", "_last", "_n_inner")
                .withColumn("_prev_last", F.lag("_last").over(w_chunks))
                .withColumn("_boundary_reset", (F.col("_prev_last").isNotNull()
                                                & (F.col("_first_cycle") <= F.col("_prev_last.cycle"))
@@ -69,7 +82,8 @@ def ordered_context(df: DataFrame, carry: Sequence[str] = ("cycle",), key: str =
               .withColumn("life_no", (F.col("_base") + F.col("_local_resets")).cast("bigint"))
               .withColumn("life_start", F.col("prev").isNull()
                           | (F.col("cycle") <= F.col("prev.cycle"))))
-    return out.drop("_chunk", "_lp", "_inner_reset", "_local_resets", "_prev_last", "_base")
+    return out.drop("_chunk", "_lp", "_inner_reset", "_local_resets", "_rn", "_first_cycle",
+                    "_last", "_n_inner", "_prev_last", "_base")
 
 
 def unit_lives(ctx: DataFrame, key: str = "unit_id") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.session import work_path
-from wearwatch.sources.readings import clean_readings
+from wearwatch.sources.readings import clean_readings, normalise_readings
 from wearwatch.sources.tables import read_table
 
 
@@ -14,6 +14,12 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_readings(read_table(spark, tables_dir, "engine_readings"))
 
 
+def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Telemetry as delivered (copies included), NaN as NULL; for jobs that collapse
+    copies inside their own shuffle."""
+    return normalise_readings(read_table(spark, tables_dir, "engine_readings"))
+
+
 def limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_limits")
 

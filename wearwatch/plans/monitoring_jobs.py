@@ -14,7 +14,7 @@ from wearwatch.operators import diagnostics as D
 from wearwatch.operators import monitoring as M
 from wearwatch.operators import scoring as S
 from wearwatch.operators.sequence import DEFAULT_CHUNK_SIZE
-from wearwatch.plans.common import clean, limits, write_table
+from wearwatch.plans.common import clean, limits, raw_readings, write_table
 from wearwatch.session import work_path
 from wearwatch.sources.readings import upsert_clean_readings
 from wearwatch.sources.tables import read_table
@@ -45,8 +45,11 @@ def failure_lock(spark: SparkSession, tables_dir: str) -> DataFrame:
         "confidence", "failed")
 
 
-def _locked(spark: SparkSession, tables_dir: str, sensors: bool = False) -> DataFrame:
-    cl = clean(spark, tables_dir)
+def _locked(spark: SparkSession, tables_dir: str, sensors: bool = False,
+            distinct: bool = True) -> DataFrame:
+    """Scored, failure-locked readings; ``distinct=False`` keeps redelivered copies for
+    jobs that collapse them in their own shuffle."""
+    cl = clean(spark, tables_dir) if distinct else raw_readings(spark, tables_dir)
     scored = S.add_heuristic_scores(cl)
     locked = S.failure_lock(scored)
     keep = ["reading_id", "unit_id", "seq", "cycle", "ts", "degradation", "wear", "rul_raw",
@@ -78,11 +81,14 @@ def life_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_lives(spark: SparkSession, tables_dir: str,
                   chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """life_no of every reading: each overhaul (cycle counter not rising) starts a life."""
-    return M.segment_lives(clean(spark, tables_dir), chunk_size=chunk_size)
+    return M.segment_lives(raw_readings(spark, tables_dir), chunk_size=chunk_size,
+                           dedupe="reading_id")
 
 
 def _lived(spark, tables_dir, chunk_size=DEFAULT_CHUNK_SIZE, sensors=False):
-    return M.with_lives(_locked(spark, tables_dir, sensors=sensors), chunk_size=chunk_size)
+    """Scored readings with lives; copies are collapsed inside the (unit, chunk) shuffle."""
+    return M.with_lives(_locked(spark, tables_dir, sensors=sensors, distinct=False),
+                        chunk_size=chunk_size, dedupe="reading_id")
 
 
 def status_transitions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -125,7 +131,7 @@ def alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_rul_range(spark: SparkSession, tables_dir: str, n: int = 60) -> DataFrame:
     locked = _locked(spark, tables_dir)
-    trend = M.current_life_tail(M.with_lives(locked), n)
+    trend = M.current_life_tail(_lived(spark, tables_dir), n)
     return M.recent_rul_range(trend, locked)
 
 
@@ -173,7 +179,7 @@ def fleet_diagnostic_report(spark: SparkSession, tables_dir: str, out_dir: str |
     lim = limits(spark, tables_dir)
     cl = clean(spark, tables_dir)
     locked = _locked(spark, tables_dir)
-    lived = M.with_lives(locked)
+    lived = _lived(spark, tables_dir)
     diag = write_table(spark, D.sensor_diagnostics(cl, lim), "", f"{base}/sensor_diagnostics")
     trans = write_table(spark, M.status_transitions(lived), "", f"{base}/status_transitions")
     write_table(spark, D.maintenance_recommendations(diag, lim), "",
