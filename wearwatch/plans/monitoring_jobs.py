@@ -9,6 +9,7 @@ folder below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 from wearwatch.operators import diagnostics as D
 from wearwatch.operators import monitoring as M
@@ -177,13 +178,16 @@ def fleet_diagnostic_report(spark: SparkSession, tables_dir: str, out_dir: str |
     recommendations tables beside the report, and returns the written report."""
     base = out_dir or work_path(spark, "fleet_report")
     lim = limits(spark, tables_dir)
-    cl = clean(spark, tables_dir)
-    locked = _locked(spark, tables_dir)
-    lived = _lived(spark, tables_dir)
-    diag = write_table(spark, D.sensor_diagnostics(cl, lim), "", f"{base}/sensor_diagnostics")
+    # One scan and one (unit, chunk) shuffle of the telemetry feed every output: the
+    # lives context holds each distinct reading once, with its score and sensors.
+    lived = _lived(spark, tables_dir, sensors=True).persist(StorageLevel.MEMORY_AND_DISK)
+    diag = write_table(spark, D.sensor_diagnostics(lived, lim), "",
+                       f"{base}/sensor_diagnostics")
     trans = write_table(spark, M.status_transitions(lived), "", f"{base}/status_transitions")
     write_table(spark, D.maintenance_recommendations(diag, lim), "",
                 f"{base}/maintenance_recommendations")
     trend = M.current_life_tail(lived, 60)
-    report = D.fleet_diagnostic_report(locked, trans, trend, diag)
-    return write_table(spark, report, "", f"{base}/report")
+    report = write_table(spark, D.fleet_diagnostic_report(lived, trans, trend, diag), "",
+                         f"{base}/report")
+    lived.unpersist()
+    return report
