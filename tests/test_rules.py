@@ -279,3 +279,15 @@ def test_quantiles_are_ordered(spark):
         rank = sum(1 for i in range(1000) if (i % 97) <= r.rul_cycles)
         assert abs(rank - r.q * 1000) <= 0.01 * 1000 + 11
     assert not math.isnan(vals[2])
+
+
+def test_global_rank_across_partitions(spark):
+    from wearwatch.operators.ranking import global_rank
+
+    df = spark.createDataFrame([(i, float(i % 13)) for i in range(500)],
+                               "unit_id BIGINT, rul DOUBLE").repartition(7)
+    out = global_rank(df, [F.col("rul"), F.col("unit_id")], "r").collect()
+    want = sorted(((r.rul, r.unit_id) for r in out))
+    got = sorted(out, key=lambda r: r.r)
+    assert [r.r for r in got] == list(range(1, 501))
+    assert [(r.rul, r.unit_id) for r in got] == want

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wearwatch import config
 from wearwatch.functions.health import is_alarm, status_map_value, three_band
 from wearwatch.functions.numeric import round_half_up
+from wearwatch.operators.ranking import global_rank
 from wearwatch.operators.sequence import DEFAULT_CHUNK_SIZE, ordered_context, unit_lives
 
 SNAPSHOT_COLUMNS = ("seq", "cycle", "ts", "degradation", "rul_cycles", "rul_minutes", "status",
@@ -36,11 +37,11 @@ def latest_snapshot(locked: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS
 def units_needing_attention(locked: DataFrame) -> DataFrame:
     """Each unit's latest reading ranked from the least remaining life (ties by unit).
 
-    The ranking is a global sort of one row per unit, range-partitioned by Spark.
+    The ranking is a distributed sort of one row per unit (see ``global_rank``).
     """
     snap = latest_snapshot(locked, ("seq", "cycle", "rul_cycles", "status"))
-    ranked = snap.withColumn("attention_rank", F.row_number().over(
-        Window.orderBy(F.col("rul_cycles").asc_nulls_last(), F.col("unit_id"))).cast("bigint"))
+    ranked = global_rank(snap, [F.col("rul_cycles").asc_nulls_last(), F.col("unit_id")],
+                         "attention_rank")
     return ranked.select("unit_id", "seq", "cycle", "rul_cycles", "status", "attention_rank")
 
 

@@ -51,10 +51,15 @@ def upsert_clean_readings(spark: SparkSession, raw: DataFrame, table_dir: str,
     batch = clean_readings(raw).withColumn("bucket", bucket_of("reading_id", buckets))
     if path_exists(spark, table_dir):
         stored = spark.read.parquet(table_dir).select("bucket", "reading_id")
-        batch = batch.join(stored, ["bucket", "reading_id"], "left_anti")
-    # The anti-join already spread rows by (bucket, reading_id); each task writes its
-    # share of every bucket, so no task ever holds a whole bucket.
-    batch.write.mode("append").partitionBy("bucket").parquet(table_dir)
+        # Stored ids that the batch mentions: a semi-join whose small side (the batch's
+        # ids) lets Spark build a runtime filter for the scan of the large stored table.
+        hits = stored.join(batch.select("bucket", "reading_id"), ["bucket", "reading_id"],
+                           "left_semi")
+        batch = batch.join(hits, ["bucket", "reading_id"], "left_anti")
+    # Rows are spread by (bucket, reading_id); each task writes its share of every bucket,
+    # sorted by id so that Parquet row-group statistics can skip files in later checks.
+    (batch.sortWithinPartitions("bucket", "reading_id")
+          .write.mode("append").partitionBy("bucket").parquet(table_dir))
     return read_clean_table(spark, table_dir)
 
 

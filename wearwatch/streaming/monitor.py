@@ -120,7 +120,10 @@ def insert_absent(spark: SparkSession, batch: DataFrame, path: str, key: str,
     if fs.exists(p):
         stored = (spark.read.parquet(path).filter(F.col("batch_id") < F.lit(batch_id))
                   .select(key))
-        batch = batch.join(stored, key, "left_anti")
+        # Only stored keys the batch mentions matter; the semi-join's small side (the
+        # batch's keys) lets Spark filter the scan of the large stored table at run time.
+        hits = stored.join(batch.select(key), key, "left_semi")
+        batch = batch.join(hits, key, "left_anti")
     new = batch.persist()
     write_batch(new, path, batch_id)
     return new
