@@ -36,8 +36,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (session conf or the context's checkpoint folder).
-    When it is unset and the master is local, sets a fresh local folder; on a cluster
-    an unset value is an error, because a node-local folder would lose data with the node.
+    When it is unset and the master is local, uses a per-user folder under the system
+    temporary directory (stable across local sessions, so stored models are found again);
+    on a cluster an unset value is an error, because a node-local folder would lose data
+    with the node.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -47,7 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="wearwatch-")
+    root = os.path.join(tempfile.gettempdir(), f"wearwatch-work-{os.getuid()}")
+    os.makedirs(root, exist_ok=True)
     spark.sparkContext.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root

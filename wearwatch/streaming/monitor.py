@@ -221,9 +221,13 @@ def ordered_batch(out_dir: str):
         write_version(old_hist.join(touched, "unit_id", "left_anti").unionByName(hist_new),
                       f"{out_dir}/history", batch_id)
 
-        accepted = read_appended(spark, f"{out_dir}/accepted", KEYED_SCHEMA).select(
-            "reading_id").withColumn("_seen", F.lit(True))
-        classified = dropped.join(accepted.dropDuplicates(["reading_id"]), "reading_id", "left")
+        # A dropped row is a repeat when its reading_id was accepted before; only the
+        # accepted ids this batch's dropped rows mention are looked up.
+        accepted = (read_appended(spark, f"{out_dir}/accepted", KEYED_SCHEMA)
+                    .select("reading_id").join(dropped.select("reading_id"), "reading_id",
+                                               "left_semi")
+                    .dropDuplicates(["reading_id"]).withColumn("_seen", F.lit(True)))
+        classified = dropped.join(accepted, "reading_id", "left")
         partial = classified.groupBy("unit_id").agg(
             F.count_if(F.col("_seen").isNotNull()).cast("bigint").alias("n_repeated"),
             F.count_if(F.col("_seen").isNull()).cast("bigint").alias("n_late"),

@@ -39,66 +39,98 @@ STATE_SCHEMA = (
 OUT_COLUMNS = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
 
 
-def _rows(kind, unit, life, rid, seq, cycle, ts, **extra):
-    row = {c: None for c in OUT_COLUMNS}
-    row.update(kind=kind, unit_id=unit, life_no=life, reading_id=rid, seq=seq, cycle=cycle, ts=ts)
-    row.update(extra)
-    return row
+def _frame(kind: str, unit_id: int, part: pd.DataFrame, **cols) -> pd.DataFrame:
+    out = pd.DataFrame({c: pd.Series([None] * len(part), dtype=object) for c in OUT_COLUMNS})
+    out["kind"] = kind
+    out["unit_id"] = unit_id
+    for c in ("reading_id", "seq", "cycle", "ts"):
+        out[c] = part[c].to_numpy() if c in part else None
+    for c, v in cols.items():
+        out[c] = v
+    return out
 
 
 def advance(unit_id, batch: pd.DataFrame, st: dict, history: int = 200,
-            max_cycle: int | None = 300, initial: str = "NOMINAL") -> tuple[list[dict], dict]:
-    """Apply one micro-batch of a unit to its state; return output rows and new state."""
-    out = []
-    batch = batch.sort_values(["ingested_at", "reading_id"], kind="mergesort")
-    last_seq = st["last_seq"]
-    hist = list(zip(st["h_seq"], st["h_cycle"], st["h_rul"], st["h_status"], st["h_deg"],
-                    st["h_ts"]))
-    changed = False
-    for r in batch.itertuples(index=False):
-        if last_seq is not None and not r.seq > last_seq:
-            out.append(_rows("dropped", unit_id, None, r.reading_id, r.seq, r.cycle, r.ts))
-            continue
-        last_seq = r.seq
-        changed = True
-        out.append(_rows("accepted", unit_id, None, r.reading_id, r.seq, r.cycle, r.ts))
-        new_life = st["last_cycle"] is None or r.cycle <= st["last_cycle"]
-        if new_life:
-            st["life_no"] = (st["life_no"] or 0) + 1
-            st["last_status"], st["alarm"], st["failed"] = initial, False, False
-            hist = []
-        life = st["life_no"]
-        status = r.status
-        if status != st["last_status"]:
-            out.append(_rows("transition", unit_id, life, r.reading_id, r.seq, r.cycle, r.ts,
-                             from_status=st["last_status"], to_status=status))
-        alarm = status in ALARM
-        if alarm != st["alarm"]:
-            out.append(_rows("alarm", unit_id, life, r.reading_id, r.seq, r.cycle, r.ts,
-                             edge="RAISED" if alarm else "CLEARED"))
-        if not st["failed"]:
-            limit = max_cycle is not None and r.cycle >= max_cycle
-            if limit or bool(r.failed):
-                st["failed"] = True
-                out.append(_rows("failure", unit_id, life, r.reading_id, r.seq, r.cycle, r.ts,
-                                 reason="CYCLE_LIMIT" if limit else "RUL_ZERO"))
-        st["last_status"], st["alarm"], st["last_cycle"] = status, alarm, r.cycle
-        hist.append((r.seq, r.cycle, r.rul_cycles, status, r.degradation, r.ts))
-        if len(hist) > history:
-            hist = hist[-history:]
-    st["last_seq"] = last_seq
-    if changed and hist:
-        top = hist[-1]
-        cur_deg = None if top[4] is None or (isinstance(top[4], float) and np.isnan(top[4])) \
-            else float(np.floor(top[4] * 1e4 + 0.5) / 1e4)
-        for h in hist:
-            out.append(_rows("history", unit_id, st["life_no"], None, h[0], h[1], h[5],
-                             rul_cycles=h[2], status=h[3], degradation=h[4],
-                             total_cycles=top[1], current_degradation=cur_deg))
+            max_cycle: int | None = 300, initial: str = "NOMINAL"
+            ) -> tuple[list[pd.DataFrame], dict]:
+    """Apply one micro-batch of a unit to its state; return output frames and new state.
+
+    Vectorised: acceptance is a running maximum of seq in arrival order, lives are a
+    running count of counter resets, and transitions, alarms and failures compare each
+    accepted reading with the previous one in the same life.
+    """
+    b = batch.sort_values(["ingested_at", "reading_id"], kind="mergesort").reset_index(drop=True)
+    seq = b["seq"].to_numpy(dtype="int64")
+    start = np.iinfo("int64").min if st["last_seq"] is None else int(st["last_seq"])
+    prior = np.maximum.accumulate(np.concatenate([[start], seq]))[:-1]
+    ok = seq > prior
+    frames = []
+    dropped = b[~ok]
+    if len(dropped):
+        frames.append(_frame("dropped", unit_id, dropped))
+    a = b[ok].reset_index(drop=True)
+    if not len(a):
+        return frames, st
+    frames.append(_frame("accepted", unit_id, a))
+    n = len(a)
+    cyc = a["cycle"].to_numpy(dtype="int64")
+    prev_cyc = np.concatenate([[np.nan if st["last_cycle"] is None else st["last_cycle"]],
+                               cyc[:-1]]).astype("float64")
+    new_life = np.isnan(prev_cyc) | (cyc <= prev_cyc)
+    life = (st["life_no"] or 0) + np.cumsum(new_life)
+    status = a["status"].to_numpy(dtype=object)
+    prev_status = np.concatenate([[st["last_status"]], status[:-1]]).astype(object)
+    prev_status[new_life] = initial
+    changed = np.asarray(status != prev_status, dtype=bool)
+    if changed.any():
+        frames.append(_frame("transition", unit_id, a[changed], life_no=life[changed],
+                             from_status=prev_status[changed], to_status=status[changed]))
+    alarm = np.isin(status, ALARM)
+    prev_alarm = np.concatenate([[bool(st["alarm"])], alarm[:-1]])
+    prev_alarm[new_life] = False
+    edge = alarm != prev_alarm
+    if edge.any():
+        frames.append(_frame("alarm", unit_id, a[edge], life_no=life[edge],
+                             edge=np.where(alarm[edge], "RAISED", "CLEARED")))
+    limit = (cyc >= max_cycle) if max_cycle is not None else np.zeros(n, dtype=bool)
+    hit = limit | a["failed"].fillna(False).to_numpy(dtype=bool)
+    # The life carried over from earlier batches may have failed already.
+    carried = ~np.maximum.accumulate(new_life)
+    hit &= ~(carried & bool(st["failed"]))
+    first = hit & (pd.Series(hit).groupby(life).cumsum().to_numpy() == 1)
+    if first.any():
+        frames.append(_frame("failure", unit_id, a[first], life_no=life[first],
+                             reason=np.where(limit[first], "CYCLE_LIMIT", "RUL_ZERO")))
+    last_life = life[-1]
+    in_last = life == last_life
+    last_failed = bool(hit[in_last].any()) or (bool(st["failed"]) and bool(carried[-1]))
+    # Only the last ``history`` accepted rows of the last life can enter the history.
+    first_of_last = int(np.nonzero(new_life)[0][-1]) if new_life.any() else 0
+    tail = a.iloc[max(first_of_last, n - history):]
+    new_rows = list(zip(tail["seq"].tolist(), tail["cycle"].tolist(), tail["rul_cycles"].tolist(),
+                        tail["status"].tolist(), tail["degradation"].tolist(),
+                        tail["ts"].tolist()))
+    if new_life.any():
+        hist = new_rows
+    else:
+        hist = list(zip(st["h_seq"], st["h_cycle"], st["h_rul"], st["h_status"], st["h_deg"],
+                        st["h_ts"])) + new_rows
+    hist = hist[-history:]
+    top = hist[-1]
+    deg = top[4]
+    cur_deg = None if deg is None or (isinstance(deg, float) and np.isnan(deg)) \
+        else float(np.floor(deg * 1e4 + 0.5) / 1e4)
+    h = pd.DataFrame(hist, columns=["seq", "cycle", "rul_cycles", "status", "degradation", "ts"])
+    frames.append(_frame("history", unit_id, h, life_no=int(last_life),
+                         rul_cycles=h["rul_cycles"].to_numpy(), status=h["status"].to_numpy(),
+                         degradation=h["degradation"].to_numpy(), total_cycles=int(top[1]),
+                         current_degradation=cur_deg))
+    st.update(last_seq=int(seq[ok][-1]), last_cycle=int(cyc[-1]), life_no=int(last_life),
+              last_status=status[-1], alarm=bool(alarm[-1]), failed=last_failed)
     st["h_seq"], st["h_cycle"], st["h_rul"], st["h_status"], st["h_deg"], st["h_ts"] = (
-        [h[0] for h in hist], [h[1] for h in hist], [h[2] for h in hist],
-        [h[3] for h in hist], [h[4] for h in hist], [h[5] for h in hist])
-    return out, st
+        [x[0] for x in hist], [x[1] for x in hist], [x[2] for x in hist],
+        [x[3] for x in hist], [x[4] for x in hist], [x[5] for x in hist])
+    return frames, st
 
 
 EMPTY_STATE = dict(last_seq=None, last_cycle=None, life_no=None, last_status=None, alarm=False,
@@ -134,9 +166,9 @@ def make_state_function(history: int = 200, max_cycle: int | None = 300):
         if not frames:
             return
         batch = pd.concat(frames, ignore_index=True)
-        rows, st = advance(unit_id, batch, st, history, max_cycle)
+        frames, st = advance(unit_id, batch, st, history, max_cycle)
         state.update(tuple(st[k] for k in STATE_KEYS))
-        if rows:
-            yield pd.DataFrame(rows, columns=OUT_COLUMNS)
+        if frames:
+            yield pd.concat([f.astype(object) for f in frames], ignore_index=True)[OUT_COLUMNS]
 
     return update
