@@ -19,7 +19,8 @@ from wearwatch import config
 from wearwatch.functions.health import is_alarm, status_map_value, three_band
 from wearwatch.functions.numeric import round_half_up
 from wearwatch.operators.ranking import global_rank
-from wearwatch.operators.sequence import DEFAULT_CHUNK_SIZE, ordered_context, unit_lives
+from wearwatch.operators.sequence import (DEFAULT_CHUNK_SIZE, ordered_context,
+                                          ordered_context_and_lives, unit_lives)
 
 SNAPSHOT_COLUMNS = ("seq", "cycle", "ts", "degradation", "rul_cycles", "rul_minutes", "status",
                     "severity", "confidence", "failed")
@@ -59,10 +60,18 @@ def with_lives(locked: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
     """Scored readings with life_no and the previous status in the same life
     (``initial`` at a life's first reading). ``dedupe`` names a column whose repeated
     values are copies of one reading; they are collapsed in the same shuffle."""
-    ctx = ordered_context(locked, carry=("cycle", "status"), chunk_size=chunk_size,
-                          dedupe=dedupe)
-    return ctx.withColumn("prev_status", F.when(F.col("life_start"), F.lit(initial))
-                          .otherwise(F.col("prev.status"))).drop("prev")
+    return with_lives_and_current(locked, chunk_size, initial, dedupe)[0]
+
+
+def with_lives_and_current(locked: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
+                           initial: str = config.INITIAL_STATUS, dedupe: str | None = None
+                           ) -> tuple[DataFrame, DataFrame]:
+    """:func:`with_lives` plus each unit's current life number (unit_id, life_no)."""
+    ctx, lives = ordered_context_and_lives(locked, carry=("cycle", "status"),
+                                           chunk_size=chunk_size, dedupe=dedupe)
+    lived = ctx.withColumn("prev_status", F.when(F.col("life_start"), F.lit(initial))
+                           .otherwise(F.col("prev.status"))).drop("prev")
+    return lived, lives
 
 
 def status_transitions(lived: DataFrame) -> DataFrame:
@@ -95,36 +104,40 @@ def failure_events(lived: DataFrame, max_cycle: int | None = config.DESIGN_LIFE_
                  .select("unit_id", "life_no", "_f.seq", "_f.cycle", "_f.reason"))
 
 
-def current_life_tail(lived: DataFrame, n: int) -> DataFrame:
+def current_life_tail(lived: DataFrame, n: int, current: DataFrame | None = None) -> DataFrame:
     """The n readings with the highest seq of each unit's current (highest) life.
 
-    The current life comes from a per-unit aggregate and is matched back on
-    (unit, life), so the rows are never grouped by unit alone before the top-n trim.
+    The current life (``current``, else a per-unit aggregate of ``lived``) is matched
+    back on (unit, life), so the rows are never grouped by unit alone before the top-n
+    trim.
     """
-    cur = unit_lives(lived)
+    cur = current if current is not None else unit_lives(lived)
     in_cur = lived.join(cur, ["unit_id", "life_no"], "left_semi")
     w = Window.partitionBy("unit_id").orderBy(F.col("seq").desc())
     return in_cur.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
 
 
-def prediction_history(lived: DataFrame, n: int = config.HISTORY_LENGTH) -> DataFrame:
+def prediction_history(lived: DataFrame, n: int = config.HISTORY_LENGTH,
+                       current: DataFrame | None = None) -> DataFrame:
     """The last n predictions of each unit's current life with its latest cycle and
     degradation (4 places)."""
-    tail = current_life_tail(lived, n)
-    latest = latest_snapshot(tail, ("seq", "cycle", "degradation")).select(
-        "unit_id", F.col("cycle").alias("total_cycles"),
-        round_half_up("degradation", 4).alias("current_degradation"))
-    return tail.join(latest, "unit_id").select(
-        "unit_id", "seq", "cycle", "rul_cycles", "status", "degradation", "total_cycles",
-        "current_degradation")
+    tail = current_life_tail(lived, n, current)
+    # At most n rows per unit remain, already partitioned by unit: a whole-unit window
+    # reads the latest reading's values without a second pass over the tail.
+    unit = Window.partitionBy("unit_id")
+    return tail.select(
+        "unit_id", "seq", "cycle", "rul_cycles", "status", "degradation",
+        F.max_by("cycle", "seq").over(unit).alias("total_cycles"),
+        round_half_up(F.max_by("degradation", "seq").over(unit), 4).alias("current_degradation"))
 
 
 def trend_series(lived: DataFrame, n: int = config.TREND_LENGTH,
                  sensors: Sequence[str] = config.TREND_SENSORS,
                  warning_line: float = config.TREND_WARNING_LINE,
-                 critical_line: float = config.TREND_CRITICAL_LINE) -> DataFrame:
+                 critical_line: float = config.TREND_CRITICAL_LINE,
+                 current: DataFrame | None = None) -> DataFrame:
     """The last n points of RUL and the trend sensors (NULL shown as 0) per unit."""
-    tail = current_life_tail(lived, n)
+    tail = current_life_tail(lived, n, current)
     return tail.select("unit_id", "seq", "cycle", "rul_cycles",
                        *[F.coalesce(F.col(s), F.lit(0.0)).alias(s) for s in sensors],
                        F.lit(float(warning_line)).alias("warning_line"),

@@ -34,12 +34,23 @@ DEFAULT_CHUNK_SIZE = 1 << 16
 def ordered_context(df: DataFrame, carry: Sequence[str] = ("cycle",), key: str = "unit_id",
                     order: str = "seq", chunk_size: int = DEFAULT_CHUNK_SIZE,
                     dedupe: str | None = None) -> DataFrame:
+    """See :func:`ordered_context_and_lives`; returns the rows only."""
+    return ordered_context_and_lives(df, carry, key, order, chunk_size, dedupe)[0]
+
+
+def ordered_context_and_lives(df: DataFrame, carry: Sequence[str] = ("cycle",),
+                              key: str = "unit_id", order: str = "seq",
+                              chunk_size: int = DEFAULT_CHUNK_SIZE, dedupe: str | None = None
+                              ) -> tuple[DataFrame, DataFrame]:
     """Add ``prev`` (a struct of the ``carry`` columns of the unit's previous reading by
     ``order``, NULL for its first reading), ``life_no`` and ``life_start``.
 
     A life starts at a unit's first reading and at every reading whose ``cycle`` is not
     above the previous reading's ``cycle`` (an overhaul restarts the counter). ``order``
     must be unique within a key once rows sharing the ``dedupe`` column are collapsed.
+
+    Also returns each unit's current (highest) life number, read from the one-row-per-chunk
+    summaries (the last chunk's base plus its resets), so it needs no pass over the rows.
     """
     carry = list(dict.fromkeys(["cycle", *carry]))
     carried = F.struct(*[F.col(c) for c in carry])
@@ -74,7 +85,10 @@ def ordered_context(df: DataFrame, carry: Sequence[str] = ("cycle",), key: str =
                .withColumn("_base", F.lit(1) + F.col("_boundary_reset") + F.coalesce(
                    F.sum("_total").over(w_chunks.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
-               .select(key, "_chunk", "_prev_last", "_base"))
+               .select(key, "_chunk", "_prev_last", "_base", "_n_inner"))
+    lives = summary.groupBy(key).agg(
+        F.max(F.col("_base") + F.col("_n_inner")).cast("bigint").alias("life_no"))
+    summary = summary.drop("_n_inner")
 
     out = rows.join(summary, [key, "_chunk"], "inner")
     prev = F.when(F.col("_lp").isNull(), F.col("_prev_last")).otherwise(F.col("_lp"))
@@ -82,8 +96,9 @@ def ordered_context(df: DataFrame, carry: Sequence[str] = ("cycle",), key: str =
               .withColumn("life_no", (F.col("_base") + F.col("_local_resets")).cast("bigint"))
               .withColumn("life_start", F.col("prev").isNull()
                           | (F.col("cycle") <= F.col("prev.cycle"))))
-    return out.drop("_chunk", "_lp", "_inner_reset", "_local_resets", "_rn", "_first_cycle",
-                    "_last", "_n_inner", "_prev_last", "_base")
+    out = out.drop("_chunk", "_lp", "_inner_reset", "_local_resets", "_rn", "_first_cycle",
+                   "_last", "_n_inner", "_prev_last", "_base")
+    return out, lives
 
 
 def unit_lives(ctx: DataFrame, key: str = "unit_id") -> DataFrame:

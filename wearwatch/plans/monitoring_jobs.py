@@ -88,8 +88,12 @@ def segment_lives(spark: SparkSession, tables_dir: str,
 
 def _lived(spark, tables_dir, chunk_size=DEFAULT_CHUNK_SIZE, sensors=False):
     """Scored readings with lives; copies are collapsed inside the (unit, chunk) shuffle."""
-    return M.with_lives(_locked(spark, tables_dir, sensors=sensors, distinct=False),
-                        chunk_size=chunk_size, dedupe="reading_id")
+    return _lived_and_current(spark, tables_dir, chunk_size, sensors)[0]
+
+
+def _lived_and_current(spark, tables_dir, chunk_size=DEFAULT_CHUNK_SIZE, sensors=False):
+    return M.with_lives_and_current(_locked(spark, tables_dir, sensors=sensors, distinct=False),
+                                    chunk_size=chunk_size, dedupe="reading_id")
 
 
 def status_transitions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -114,11 +118,13 @@ def failure_events(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def prediction_history(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
-    return M.prediction_history(_lived(spark, tables_dir), n)
+    lived, current = _lived_and_current(spark, tables_dir)
+    return M.prediction_history(lived, n, current)
 
 
 def trend_series(spark: SparkSession, tables_dir: str, n: int = 60) -> DataFrame:
-    return M.trend_series(_lived(spark, tables_dir, sensors=True), n)
+    lived, current = _lived_and_current(spark, tables_dir, sensors=True)
+    return M.trend_series(lived, n, current=current)
 
 
 def sensor_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,14 +138,20 @@ def alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_rul_range(spark: SparkSession, tables_dir: str, n: int = 60) -> DataFrame:
     locked = _locked(spark, tables_dir)
-    trend = M.current_life_tail(_lived(spark, tables_dir), n)
-    return M.recent_rul_range(trend, locked)
+    lived, current = _lived_and_current(spark, tables_dir)
+    return M.recent_rul_range(M.current_life_tail(lived, n, current), locked)
 
 
-def unit_life_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unit_life_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None
+                      ) -> DataFrame:
     """One row per unit life with its span, alarms and ending."""
-    lived = _lived(spark, tables_dir)
-    return M.unit_life_summary(lived, M.alarm_edges(lived), M.failure_events(lived))
+    # Lives, alarms and failures all come from one computation of the lives context.
+    lived = _lived(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = write_table(spark, M.unit_life_summary(lived, M.alarm_edges(lived),
+                                                     M.failure_events(lived)),
+                          "unit_life_summary", out_dir)
+    lived.unpersist()
+    return summary
 
 
 def grade_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,13 +192,14 @@ def fleet_diagnostic_report(spark: SparkSession, tables_dir: str, out_dir: str |
     lim = limits(spark, tables_dir)
     # One scan and one (unit, chunk) shuffle of the telemetry feed every output: the
     # lives context holds each distinct reading once, with its score and sensors.
-    lived = _lived(spark, tables_dir, sensors=True).persist(StorageLevel.MEMORY_AND_DISK)
+    lived, current = _lived_and_current(spark, tables_dir, sensors=True)
+    lived = lived.persist(StorageLevel.MEMORY_AND_DISK)
     diag = write_table(spark, D.sensor_diagnostics(lived, lim), "",
                        f"{base}/sensor_diagnostics")
     trans = write_table(spark, M.status_transitions(lived), "", f"{base}/status_transitions")
     write_table(spark, D.maintenance_recommendations(diag, lim), "",
                 f"{base}/maintenance_recommendations")
-    trend = M.current_life_tail(lived, 60)
+    trend = M.current_life_tail(lived, 60, current)
     report = write_table(spark, D.fleet_diagnostic_report(lived, trans, trend, diag), "",
                          f"{base}/report")
     lived.unpersist()
