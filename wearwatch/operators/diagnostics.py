@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wearwatch import config
 from wearwatch.functions.health import status_map_value
 from wearwatch.functions.numeric import safe_div
+from wearwatch.operators.latest import pick_aggs, picked
 from wearwatch.operators.monitoring import confidence_pct, degradation_pct
 
 MAX_LIMIT_ROWS = 10_000
@@ -79,10 +80,10 @@ def sensor_diagnostics(clean: DataFrame, limits: DataFrame) -> DataFrame:
     sensors = limited_sensors(limits)
     df = _present(clean, sensors)
     per_unit = df.groupBy("unit_id").agg(
-        F.max_by(F.struct(*[F.col(s) for s in sensors]), "seq").alias("_latest"),
+        *[F.max_by(s, "seq").alias(f"_cur_{s}") for s in sensors],
         *[F.max(s).alias(f"_peak_{s}") for s in sensors])
     long = per_unit.select("unit_id", F.inline(F.array(*[
-        F.struct(F.lit(s).alias("sensor"), F.col(f"_latest.{s}").alias("_cur"),
+        F.struct(F.lit(s).alias("sensor"), F.col(f"_cur_{s}").alias("_cur"),
                  F.col(f"_peak_{s}").alias("_peak")) for s in sensors])))
     joined = long.join(F.broadcast(limits), "sensor")
     current = F.coalesce(F.col("_cur"), F.col("baseline"))
@@ -165,10 +166,10 @@ def fleet_diagnostic_report(locked: DataFrame, transitions: DataFrame, trend: Da
     All per-unit inputs are grouped aggregates, joined on unit_id one row per unit.
     """
     last = bands[-1]
-    latest = F.max_by(F.struct("cycle", "rul_cycles", "status", "confidence", "degradation"),
-                      "seq")
+    cols = ["cycle", "rul_cycles", "status", "confidence", "degradation"]
+    codes = {"status": [b.status for b in bands]}
     per_unit = locked.groupBy("unit_id").agg(
-        latest.alias("_l"), F.min("ts").alias("started_at"),
+        *pick_aggs(locked, "seq", cols, F.max_by, codes), F.min("ts").alias("started_at"),
         F.greatest(F.lit(0.0), F.max("degradation")).alias("peak_degradation"),
         F.count_if(F.col("status").isin(*config.ALARM_STATUSES)).cast("bigint")
         .alias("alert_count"))
@@ -177,14 +178,15 @@ def fleet_diagnostic_report(locked: DataFrame, transitions: DataFrame, trend: Da
     rng = trend.groupBy("unit_id").agg(F.min("rul_cycles").alias("recent_rul_min"),
                                        F.max("rul_cycles").alias("recent_rul_max"))
     grades = sensor_grade_counts(diagnostics)
+    per_unit = per_unit.select("unit_id", *picked(locked, cols, codes), "started_at",
+                               "peak_degradation", "alert_count")
     out = (per_unit.join(n_trans, "unit_id", "left").join(rng, "unit_id", "left")
                    .join(grades, "unit_id", "left"))
     return out.select(
-        "unit_id", F.col("_l.cycle").alias("cycle"), F.col("_l.rul_cycles").alias("rul_cycles"),
-        F.col("_l.status").alias("status"),
-        status_map_value("_l.status", "verdict", bands, last.verdict).alias("verdict"),
-        confidence_pct("_l.confidence").alias("confidence_pct"),
-        degradation_pct("_l.degradation").alias("degradation_pct"),
+        "unit_id", "cycle", "rul_cycles", "status",
+        status_map_value("status", "verdict", bands, last.verdict).alias("verdict"),
+        confidence_pct("confidence").alias("confidence_pct"),
+        degradation_pct("degradation").alias("degradation_pct"),
         F.lit(False).alias("model_active"), "started_at", "peak_degradation", "alert_count",
         F.coalesce("transition_count", F.lit(0)).cast("bigint").alias("transition_count"),
         F.coalesce("recent_rul_min", F.lit(empty_range)).alias("recent_rul_min"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wearwatch import config
 from wearwatch.functions.health import is_alarm, status_map_value, three_band
 from wearwatch.functions.numeric import round_half_up
+from wearwatch.operators.latest import latest_values, pick_aggs, picked
 from wearwatch.operators.ranking import global_rank
 from wearwatch.operators.sequence import (DEFAULT_CHUNK_SIZE, ordered_context,
                                           ordered_context_and_lives, unit_lives)
@@ -26,13 +27,16 @@ SNAPSHOT_COLUMNS = ("seq", "cycle", "ts", "degradation", "rul_cycles", "rul_minu
                     "severity", "confidence", "failed")
 
 
+BAND_CODES = {"status": [b.status for b in config.HEALTH_BANDS],
+              "severity": [b.severity for b in config.HEALTH_BANDS]}
+
+
 def latest_snapshot(locked: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS,
                     key: str = "unit_id", order: str = "seq") -> DataFrame:
-    """The values of each unit's reading with the highest ``order``."""
-    cols = [c for c in columns if c != order]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_l")
-    return (locked.groupBy(key).agg(F.max(order).alias(order), latest)
-                  .select(key, order, *[F.col(f"_l.{c}").alias(c) for c in cols]))
+    """The values of each unit's reading with the highest ``order`` (a hash aggregate;
+    status and severity travel as band indexes)."""
+    return latest_values(locked, key, order, columns,
+                         {c: v for c, v in BAND_CODES.items() if c in columns})
 
 
 def units_needing_attention(locked: DataFrame) -> DataFrame:
@@ -98,10 +102,13 @@ def failure_events(lived: DataFrame, max_cycle: int | None = config.DESIGN_LIFE_
     locked zero RUL. Lives without one give no row."""
     limit_hit = (F.col("cycle") >= F.lit(max_cycle)) if max_cycle is not None else F.lit(False)
     hit = limit_hit | F.coalesce(F.col("failed"), F.lit(False))
-    reason = F.when(limit_hit, F.lit("CYCLE_LIMIT")).otherwise(F.lit("RUL_ZERO"))
-    first = F.min_by(F.struct(F.col("seq"), F.col("cycle"), reason.alias("reason")), "seq")
-    return (lived.filter(hit).groupBy("unit_id", "life_no").agg(first.alias("_f"))
-                 .select("unit_id", "life_no", "_f.seq", "_f.cycle", "_f.reason"))
+    first = (lived.filter(hit).withColumn("_limit", limit_hit)
+             .groupBy("unit_id", "life_no")
+             .agg(F.min("seq").alias("seq"), F.min_by("cycle", "seq").alias("cycle"),
+                  F.min_by("_limit", "seq").alias("_limit")))
+    return first.select("unit_id", "life_no", "seq", "cycle",
+                        F.when(F.col("_limit"), F.lit("CYCLE_LIMIT")).otherwise(F.lit("RUL_ZERO"))
+                        .alias("reason"))
 
 
 def current_life_tail(lived: DataFrame, n: int, current: DataFrame | None = None) -> DataFrame:

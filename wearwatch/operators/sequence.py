@@ -17,8 +17,9 @@ large share of the whole table. Instead the order key is cut into fixed-size chu
    chunk's base plus its running count.
 
 Rows and summaries come from the same partitioned subplan, so Spark reuses the one
-exchange of the rows. Copies of a reading share its unit and seq, hence its chunk, so
-``dedupe`` removes them inside the same partitioning without a shuffle of its own.
+exchange of the rows. Copies of a reading share its unit and seq, hence its chunk and
+its place in the window order, so ``dedupe`` drops them inside the same partitioning
+and sort, without a shuffle or an aggregate of its own.
 """
 
 from __future__ import annotations
@@ -59,10 +60,14 @@ def ordered_context_and_lives(df: DataFrame, carry: Sequence[str] = ("cycle",),
     chunk = F.coalesce(F.floor(F.col(order) / F.lit(chunk_size)).cast("bigint"), F.lit(0))
     rows = df.withColumn("_chunk", chunk)
     rows = rows.repartition(key, "_chunk")
+    # Window order (order, dedupe): copies of a reading share its order value, so they
+    # sit next to each other and a lag drops them, using the sort the windows need anyway.
+    sort_keys = [order, dedupe] if dedupe else [order]
+    w_local = Window.partitionBy(key, "_chunk").orderBy(*sort_keys)
     if dedupe:
-        rows = rows.dropDuplicates([key, "_chunk", dedupe])
+        copy = F.coalesce(F.lag(dedupe).over(w_local) == F.col(dedupe), F.lit(False))
+        rows = rows.withColumn("_copy", copy).filter(~F.col("_copy")).drop("_copy")
 
-    w_local = Window.partitionBy(key, "_chunk").orderBy(order)
     w_chunk = Window.partitionBy(key, "_chunk")
     rows = (rows.withColumn("_lp", F.lag(carried).over(w_local))
                 .withColumn("_inner_reset", (F.col("_lp").isNotNull()
