@@ -81,8 +81,8 @@ def test_grid_ranks(parsed):
     assert (best.params["trees"], best.params["depth"]) == (top["n_trees"], top["max_depth"])
 
 
-def test_split_share_and_unit_holdout(spark, request):
-    rows = TD.parsed(spark, request.getfixturevalue("sf001").replace("sf0.01", "sf0.1"))
+def test_split_share_and_unit_holdout(spark, sf01):
+    rows = TD.parsed(spark, sf01)
     share = rows.select((FE.split_column(0.2, 42) == "test").cast("int").alias("t")).agg(
         F.avg("t"), F.count("t")).collect()[0]
     assert share[1] >= 10_000 and 0.19 <= share[0] <= 0.21

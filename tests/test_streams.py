@@ -75,3 +75,26 @@ def test_micro_batches_and_restart_equal_batch(spark, sf001, tmp_path):
                 Q.STREAM_LATE_READINGS_SQL)
     assert_same(MON.read_version(spark, f"{out}/diagnostics", MON.DIAG_SCHEMA), sf001,
                 Q.STREAM_DIAGNOSTICS_SQL)
+
+
+def test_request_stream_restart_equals_batch(spark, odd, tmp_path):
+    tables = str(tmp_path / "tables")
+    os.makedirs(tables)
+    _split_table(odd, tables, "reading_payloads", ["received_at", "payload_id"], 4)
+    out = str(tmp_path / "out")
+    from wearwatch.sources.tables import read_stream_table
+    from wearwatch.streaming import monitor as MON
+
+    raw = read_stream_table(spark, tables, "reading_payloads", max_files_per_trigger=1)
+    q = MON.start_payload_scoring(spark, raw, out, f"{out}/_checkpoints", available_now=False)
+    while q.lastProgress is None or q.recentProgress[-1]["batchId"] < 1:
+        q.awaitTermination(0.5)
+        if q.exception():
+            raise q.exception()
+    q.stop()
+    scored = J.stream_score_payloads(spark, tables, out, max_files_per_trigger=1)
+    assert_same(scored, odd, PQ.SCORE_PAYLOADS_SQL)
+    rejects = MON.read_appended(spark, f"{out}/rejects",
+                                "payload_id BIGINT, unit_id BIGINT, received_at TIMESTAMP, "
+                                "reason STRING, field STRING, body STRING")
+    assert_same(rejects, odd, PQ.PAYLOAD_REJECTS_SQL)
