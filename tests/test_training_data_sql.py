@@ -26,6 +26,7 @@ CASES = [
     ("actual_vs_predicted_heuristic", J.actual_vs_predicted_heuristic,
      Q.ACTUAL_VS_PREDICTED_HEURISTIC_SQL),
     ("heuristic_rul_accuracy", J.heuristic_rul_accuracy, Q.HEURISTIC_RUL_ACCURACY_SQL),
+    ("fleet_life_statistics", J.fleet_life_statistics, Q.FLEET_LIFE_STATISTICS_SQL),
 ]
 
 

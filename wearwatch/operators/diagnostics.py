@@ -194,3 +194,36 @@ def fleet_diagnostic_report(locked: DataFrame, transitions: DataFrame, trend: Da
         F.coalesce("n_critical", F.lit(0)).cast("bigint").alias("n_critical"),
         F.coalesce("n_warning", F.lit(0)).cast("bigint").alias("n_warning"),
         F.coalesce("n_normal", F.lit(0)).cast("bigint").alias("n_normal"))
+
+
+def sensor_drift(lived: DataFrame, current: DataFrame, limits: DataFrame, window: int = 20
+                 ) -> DataFrame:
+    """Per unit and limited sensor, the change of the sensor's mean between the first and
+    the last ``window`` readings of the unit's current life, absolute and as a share of the
+    baseline: a sensor creeping toward its warning level shows before it crosses it.
+
+    Both ends are top-n trims per unit (``WindowGroupLimit``) of the current life's rows.
+    """
+    sensors = limited_sensors(limits)
+    rows = _present(lived, sensors).join(current, ["unit_id", "life_no"], "left_semi")
+    early = Window.partitionBy("unit_id").orderBy(F.col("seq").asc())
+    late = Window.partitionBy("unit_id").orderBy(F.col("seq").desc())
+    first = rows.withColumn("_rn", F.row_number().over(early)).filter(F.col("_rn") <= window)
+    last = rows.withColumn("_rn", F.row_number().over(late)).filter(F.col("_rn") <= window)
+
+    def means(df, tag):
+        return df.groupBy("unit_id").agg(
+            F.count(F.lit(1)).alias(f"n_{tag}"),
+            *[F.avg(s).alias(f"{tag}_{s}") for s in sensors])
+
+    both = means(first, "early").join(means(last, "late"), "unit_id")
+    long = both.select("unit_id", "n_early", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("sensor"), F.col(f"early_{s}").alias("early_mean"),
+                 F.col(f"late_{s}").alias("late_mean")) for s in sensors])))
+    out = long.join(F.broadcast(limits.select("sensor", "baseline", "warn_at")), "sensor")
+    drift = F.col("late_mean") - F.col("early_mean")
+    return out.select(
+        "unit_id", "sensor", F.col("n_early").cast("bigint").alias("n_window"), "early_mean",
+        "late_mean", drift.alias("drift"),
+        safe_div(F.lit(100.0) * drift, F.col("baseline")).alias("drift_pct"),
+        (F.col("late_mean") >= F.col("warn_at")).alias("late_at_warning"))

@@ -42,3 +42,19 @@ def label_rul(parsed: DataFrame, cap: int | None = config.RUL_CAP) -> DataFrame:
 
 def label_range(labelled: DataFrame) -> DataFrame:
     return labelled.agg(F.min("rul_capped").alias("rul_min"), F.max("rul_capped").alias("rul_max"))
+
+
+def fleet_life_statistics(parsed: DataFrame) -> DataFrame:
+    """Per training file, the distribution of run-to-failure life lengths (last cycle of
+    each unit): units, mean, min, median (exact, lower middle) and max.
+
+    A grouped aggregate of a per-unit aggregate: both shuffle by spread keys.
+    """
+    life = unit_lifetimes(parsed)
+    return life.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_units"),
+        F.avg("max_cycle").alias("mean_life"),
+        F.min("max_cycle").alias("min_life"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY max_cycle)").cast("bigint")
+        .alias("median_life"),
+        F.max("max_cycle").alias("max_life"))

@@ -204,3 +204,10 @@ def fleet_diagnostic_report(spark: SparkSession, tables_dir: str, out_dir: str |
                          f"{base}/report")
     lived.unpersist()
     return report
+
+
+def sensor_drift(spark: SparkSession, tables_dir: str, window: int = 20) -> DataFrame:
+    """Per unit and limited sensor, the change of its mean from the first to the last
+    ``window`` readings of the unit's current life."""
+    lived, current = _lived_and_current(spark, tables_dir, sensors=True)
+    return D.sensor_drift(lived, current, limits(spark, tables_dir), window)

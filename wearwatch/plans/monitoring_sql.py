@@ -280,3 +280,20 @@ SELECT p.unit_id, cycle, rul_cycles, status,
        coalesce(g.n_normal, 0) AS n_normal
 FROM unit_latest p LEFT JOIN trans t ON p.unit_id = t.unit_id LEFT JOIN rng r ON p.unit_id = r.unit_id
 LEFT JOIN grades g ON p.unit_id = g.unit_id"""
+
+SENSOR_DRIFT_SQL = "WITH " + SCORED_CTES + """,
+cur AS (SELECT * FROM lived WHERE (unit_id, life_no) IN
+          (SELECT (unit_id, max(life_no)) FROM lived GROUP BY unit_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY unit_id ORDER BY seq) AS r_early,
+                  row_number() OVER (PARTITION BY unit_id ORDER BY seq DESC) AS r_late FROM cur),
+long AS (SELECT unit_id, seq, r_early, r_late, sensor, value FROM ranked
+         UNPIVOT INCLUDE NULLS (value FOR sensor IN (""" + ", ".join(config.SENSOR_COLUMNS) + """))),
+agg AS (SELECT unit_id, sensor, count(*) FILTER (WHERE r_early <= 20) AS n_window,
+               avg(value) FILTER (WHERE r_early <= 20) AS early_mean,
+               avg(value) FILTER (WHERE r_late <= 20) AS late_mean
+        FROM long GROUP BY unit_id, sensor)
+SELECT a.unit_id, a.sensor, CAST(n_window AS BIGINT) AS n_window, early_mean, late_mean,
+       late_mean - early_mean AS drift,
+       1e2 * (late_mean - early_mean) / nullif(s.baseline, 0) AS drift_pct,
+       late_mean >= s.warn_at AS late_at_warning
+FROM agg a JOIN sensor_limits s ON a.sensor = s.sensor"""

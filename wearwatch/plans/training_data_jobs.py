@@ -149,3 +149,8 @@ def heuristic_rul_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     lab = lab.select(F.col("rul_capped").cast("double").alias("label"),
                      bounded_rul("predicted").alias("prediction"))
     return regression_metrics(lab, "label", "prediction")
+
+
+def fleet_life_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per training file, the distribution of life lengths of its units."""
+    return L.fleet_life_statistics(parsed(spark, tables_dir))

@@ -152,3 +152,11 @@ SELECT CAST(count(*) AS BIGINT) AS n, sqrt(avg((y - p) * (y - p))) AS rmse, avg(
        1 - sum((y - p) * (y - p)) / nullif(sum((y - (SELECT avg(y) FROM pairs)) *
                                               (y - (SELECT avg(y) FROM pairs))), 0) AS r2
 FROM pairs"""
+
+FLEET_LIFE_STATISTICS_SQL = "WITH " + PARSED_CTES + """,
+lives AS (SELECT source_file, unit_id, max(cycle) AS max_cycle FROM parsed
+          GROUP BY source_file, unit_id)
+SELECT source_file, CAST(count(*) AS BIGINT) AS n_units, avg(max_cycle) AS mean_life,
+       min(max_cycle) AS min_life, CAST(quantile_disc(max_cycle, 0.5) AS BIGINT) AS median_life,
+       max(max_cycle) AS max_life
+FROM lives GROUP BY source_file"""
