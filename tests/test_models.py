@@ -92,3 +92,20 @@ def test_split_share_and_unit_holdout(spark, sf01):
     by_unit = rows.select("source_file", "unit_id", FE.split_column(0.2, 42, "unit").alias("s"))
     mixed = by_unit.groupBy("source_file", "unit_id").agg(F.count_distinct("s").alias("n"))
     assert mixed.filter(F.col("n") > 1).count() == 0
+
+
+def test_missing_bundle_falls_back_to_model_free_scores(spark, fitted, tmp_path):
+    from wearwatch.operators.scoring import add_heuristic_scores
+
+    df = fitted.test.limit(20)
+    broken = T.load_bundle(spark, str(tmp_path / "nothing-here"))
+    fallback = T.score(df, broken).select("line_id", "rul_raw", "model_active").collect()
+    plain = add_heuristic_scores(df).select("line_id", "rul_raw").collect()
+    assert sorted((r.line_id, r.rul_raw) for r in fallback) == sorted(
+        (r.line_id, r.rul_raw) for r in plain)
+    assert not any(r.model_active for r in fallback)
+    path = str(tmp_path / "bundle")
+    T.save_bundle(spark, fitted, path)
+    modelled = T.score(df, T.load_bundle(spark, path)).collect()
+    assert all(r.model_active for r in modelled)
+    assert all(0.0 <= r.rul_cycles <= 300.0 for r in modelled)

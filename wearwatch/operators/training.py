@@ -332,3 +332,13 @@ def predict(bundle: Bundle, df: DataFrame, sensors: Sequence[str] | None = None)
     if missing:
         out = out.drop(*missing)
     return out
+
+
+def score(df: DataFrame, bundle: Bundle | None = None) -> DataFrame:
+    """Score readings with the bundle's model when it loaded, else with the model-free
+    estimate; ``model_active`` tells which one ran. Works on batch and streaming frames."""
+    from wearwatch.operators import scoring as S
+
+    if bundle is not None and bundle.loaded:
+        return S.score_with_prediction(predict(bundle, df))
+    return S.add_heuristic_scores(df)

@@ -135,9 +135,15 @@ DIAG_SCHEMA = ("unit_id BIGINT, seq BIGINT, cycle BIGINT, rul_cycles DOUBLE, sta
                "alert_count BIGINT, peak_degradation DOUBLE, n_readings BIGINT")
 
 
-def scored_stream(raw: DataFrame) -> DataFrame:
-    """Stateless scoring of arriving raw readings (score_readings with failure_lock)."""
-    return S.failure_lock(S.add_heuristic_scores(normalise_readings(raw))).select(*SCORED_COLUMNS)
+def scored_stream(raw: DataFrame, bundle=None) -> DataFrame:
+    """Stateless scoring of arriving raw readings followed by the failure lock; with a
+    loaded model bundle the model scores, otherwise the model-free estimate."""
+    from wearwatch.operators.training import score
+
+    scored = score(normalise_readings(raw), bundle)
+    if "wear" not in scored.columns:
+        scored = scored.withColumn("wear", F.lit(None).cast("double"))
+    return S.failure_lock(scored).select(*SCORED_COLUMNS)
 
 
 def fold_diagnostics(old: DataFrame, new_rows: DataFrame) -> DataFrame:
