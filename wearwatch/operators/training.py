@@ -203,14 +203,16 @@ def feature_importance(res: FitResult) -> list[tuple[str, float, int]]:
     return [(names[i], norm[i], rank[i]) for i in range(len(names))]
 
 
-def grid_search(parsed: DataFrame, recipe: config.Recipe, parallelism: int = 4,
+def grid_search(parsed: DataFrame, recipe: config.Recipe, parallelism: int | None = None,
                 fold_seed: int = 7) -> tuple[list[dict], FitResult]:
     """k-fold cross-validation over trees x depth x rate on the training rows.
 
     For every (depth, rate) and fold one model with the largest tree count is fitted; the
     errors of the smaller counts are read from ``evaluateEachIteration``, which equals
     fitting those counts separately because boosting adds trees one by one. Fits run
-    ``parallelism`` at a time as concurrent Spark jobs. The winner (lowest mean RMSE;
+    ``parallelism`` at a time (default: twice the default parallelism) as concurrent
+    Spark jobs, whose many small stages would otherwise leave cores idle. The winner
+    (lowest mean RMSE;
     ties by fewer trees, smaller depth, smaller rate) is refitted on all training rows.
     """
     data = prepare(parsed, recipe)
@@ -230,8 +232,12 @@ def grid_search(parsed: DataFrame, recipe: config.Recipe, parallelism: int = 4,
         mse = model.evaluateEachIteration(val_df, "squared")
         return depth, rate, fold, {t: math.sqrt(mse[t - 1]) for t in recipe.trees}
 
-    tasks = [(d, r, f) for d in recipe.depths for r in recipe.rates for f in range(recipe.folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    # Deepest trees take longest: start them first so the concurrent rounds balance.
+    tasks = [(d, r, f) for d in sorted(recipe.depths, reverse=True) for r in recipe.rates
+             for f in range(recipe.folds)]
+    if parallelism is None:
+        parallelism = 2 * train.sparkSession.sparkContext.defaultParallelism
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         results = list(pool.map(run, tasks))
     feats.unpersist()
     table = []
