@@ -3,7 +3,7 @@ pairwise interactions.
 
 Fitted statistics (a min and max, or a mean and deviation, per feature) are computed by
 one global aggregate and held on the driver as a few numbers per feature, then applied
-as plain column expressions, and can be saved as a ``SQLTransformer`` statement.
+as plain column expressions (the model pipeline stores them in a ``SQLTransformer``).
 """
 
 from __future__ import annotations
@@ -89,23 +89,6 @@ def scaled_columns(columns: Sequence[str], stats: dict, scaling: str) -> list[Co
     return exprs
 
 
-def scaler_statement(columns: Sequence[str], stats: dict, scaling: str,
-                     keep: Sequence[str] = ()) -> str:
-    """The fitted scaler as a ``SQLTransformer`` statement over ``__THIS__``."""
-    parts = [f"`{k}`" for k in keep]
-    for c in columns:
-        a, b = stats[c]
-        if a is None or b is None:
-            parts.append(f"CAST(NULL AS DOUBLE) AS `{c}`")
-        elif scaling == "minmax" and a == b:
-            parts.append(f"CASE WHEN `{c}` IS NULL THEN NULL ELSE 0D END AS `{c}`")
-        elif scaling == "minmax":
-            parts.append(f"(`{c}` - ({float(a)!r}D)) / ({float(b - a)!r}D) AS `{c}`")
-        else:
-            parts.append(f"(`{c}` - ({float(a)!r}D)) / ({float(b)!r}D) AS `{c}`")
-    return "SELECT " + ", ".join(parts) + " FROM __THIS__"
-
-
 def interaction_names(columns: Sequence[str]) -> list[str]:
     return list(columns) + [f"{a}*{b}" for a, b in combinations(columns, 2)]
 

@@ -129,6 +129,12 @@ class FitResult:
     test: DataFrame
     params: dict
     metrics: dict
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached training rows once the result's frames are no longer needed."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 ROWS_PER_PARTITION = 250_000
@@ -165,7 +171,7 @@ def fit_recipe(parsed: DataFrame, recipe: config.Recipe, by: str = "row",
     model = pipeline(data, params["trees"], params["depth"], params["rate"], recipe.subsample,
                      recipe.colsample, recipe.seed).fit(train)
     metrics = regression_metrics(model.transform(test)).collect()[0].asDict()
-    return FitResult(model, data, train, test, params, metrics)
+    return FitResult(model, data, train, test, params, metrics, rows)
 
 
 def summary_row(spark: SparkSession, res: FitResult, extra: dict | None = None) -> DataFrame:
@@ -192,15 +198,20 @@ def validation_curve(res: FitResult, every: int = 20) -> list[tuple[int, float]]
     return [(k, math.sqrt(mse[k - 1])) for k in range(every, len(mse) + 1, every)]
 
 
-def feature_importance(res: FitResult) -> list[tuple[str, float, int]]:
-    """Normalised importances (sum 1) with rank 1 the most important; ties by order."""
-    imp = res.model.stages[-1].featureImportances.toArray().tolist()
-    names = res.data.feature_names
-    total = sum(imp)
-    norm = [x / total if total > 0 else 1.0 / len(names) for x in imp]
+def rank_importances(names: Sequence[str], values: Sequence[float]
+                     ) -> list[tuple[str, float, int]]:
+    """Importances normalised to sum 1, with rank 1 the most important (ties by order)."""
+    total = sum(values)
+    norm = [x / total if total > 0 else 1.0 / len(names) for x in values]
     order = sorted(range(len(names)), key=lambda i: (-norm[i], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
-    return [(names[i], norm[i], rank[i]) for i in range(len(names))]
+    return [(names[i], float(norm[i]), rank[i]) for i in range(len(names))]
+
+
+def feature_importance(res: FitResult) -> list[tuple[str, float, int]]:
+    """Normalised importances of a fitted model's features."""
+    return rank_importances(res.data.feature_names,
+                            res.model.stages[-1].featureImportances.toArray().tolist())
 
 
 def grid_search(parsed: DataFrame, recipe: config.Recipe, parallelism: int | None = None,
@@ -257,7 +268,7 @@ def grid_search(parsed: DataFrame, recipe: config.Recipe, parallelism: int | Non
     test = rows.filter(F.col("split") == "test")
     metrics = regression_metrics(model.transform(test)).collect()[0].asDict()
     params = dict(trees=best["n_trees"], depth=best["max_depth"], rate=best["learning_rate"])
-    return table, FitResult(model, data, train, test, params, metrics)
+    return table, FitResult(model, data, train, test, params, metrics, rows)
 
 
 # ---- bundles ---------------------------------------------------------------------------
