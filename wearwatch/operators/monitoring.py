@@ -234,3 +234,22 @@ def life_indicators(locked: DataFrame, max_cycle: int = config.DESIGN_LIFE_CYCLE
         degradation_pct("degradation").alias("degradation_pct"),
         three_band("degradation", *degradation_bands).alias("degradation_band"),
         confidence_pct().alias("confidence_pct"))
+
+
+def unit_wear_rate(lived: DataFrame) -> DataFrame:
+    """Per unit life, how fast the model-free wear score grows: the least-squares slope
+    of wear against cycle, the wear at the life's latest reading, and the cycles left until
+    wear reaches 1 at that pace (NULL when wear is not rising). One hash aggregate per
+    (unit, life): the sums behind the slope combine across tasks.
+    """
+    per_life = lived.groupBy("unit_id", "life_no").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_readings"),
+        F.max("cycle").alias("last_cycle"),
+        F.regr_slope("wear", "cycle").alias("wear_slope"),
+        F.regr_intercept("wear", "cycle").alias("wear_intercept"),
+        F.max_by("wear", "seq").alias("last_wear"))
+    to_full = F.when(F.col("wear_slope") > 0,
+                     (F.lit(1.0) - F.col("last_wear")) / F.col("wear_slope"))
+    return per_life.select("unit_id", "life_no", "n_readings", "last_cycle", "wear_slope",
+                           "wear_intercept", "last_wear",
+                           F.greatest(F.lit(0.0), to_full).alias("cycles_to_full_wear"))

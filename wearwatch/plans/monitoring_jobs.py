@@ -211,3 +211,9 @@ def sensor_drift(spark: SparkSession, tables_dir: str, window: int = 20) -> Data
     ``window`` readings of the unit's current life."""
     lived, current = _lived_and_current(spark, tables_dir, sensors=True)
     return D.sensor_drift(lived, current, limits(spark, tables_dir), window)
+
+
+def unit_wear_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit life, the pace at which the wear score grows and the cycles left until it
+    reaches 1 at that pace."""
+    return M.unit_wear_rate(_lived(spark, tables_dir))

@@ -297,3 +297,15 @@ SELECT a.unit_id, a.sensor, CAST(n_window AS BIGINT) AS n_window, early_mean, la
        1e2 * (late_mean - early_mean) / nullif(s.baseline, 0) AS drift_pct,
        late_mean >= s.warn_at AS late_at_warning
 FROM agg a JOIN sensor_limits s ON a.sensor = s.sensor"""
+
+UNIT_WEAR_RATE_SQL = "WITH " + SCORED_CTES + """,
+per_life AS (
+  SELECT unit_id, life_no, count(*) AS n_readings, max(cycle) AS last_cycle,
+         regr_slope(wear, cycle) AS wear_slope, regr_intercept(wear, cycle) AS wear_intercept,
+         arg_max(wear, seq) AS last_wear
+  FROM lived GROUP BY unit_id, life_no)
+SELECT unit_id, CAST(life_no AS BIGINT) AS life_no, CAST(n_readings AS BIGINT) AS n_readings,
+       last_cycle, wear_slope, wear_intercept, last_wear,
+       CASE WHEN wear_slope > 0 THEN greatest(0e0, (1e0 - last_wear) / wear_slope) END
+         AS cycles_to_full_wear
+FROM per_life"""
