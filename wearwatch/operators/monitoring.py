@@ -151,11 +151,15 @@ def trend_series(lived: DataFrame, n: int = config.TREND_LENGTH,
                        F.lit(float(critical_line)).alias("critical_line"))
 
 
-def recent_rul_range(trend: DataFrame, units: DataFrame,
+def recent_rul_range(trend: DataFrame, units: DataFrame | None = None,
                      empty: float = config.EMPTY_RANGE_RUL) -> DataFrame:
-    """Smallest and largest RUL of each unit's trend points; ``empty`` when it has none."""
+    """Smallest and largest RUL of each unit's trend points; ``empty`` for a unit of
+    ``units`` that has none. Without ``units`` only units with trend points are listed,
+    which is every unit when the trend comes from the unit's own readings."""
     rng = trend.groupBy("unit_id").agg(F.min("rul_cycles").alias("rul_min"),
                                        F.max("rul_cycles").alias("rul_max"))
+    if units is None:
+        return rng
     return (units.select("unit_id").distinct().join(rng, "unit_id", "left")
                  .select("unit_id", F.coalesce("rul_min", F.lit(empty)).alias("rul_min"),
                          F.coalesce("rul_max", F.lit(empty)).alias("rul_max")))

@@ -59,6 +59,7 @@ def ordered_context_and_lives(df: DataFrame, carry: Sequence[str] = ("cycle",),
     # which would make the two uses of the rows differ and block exchange reuse.
     chunk = F.coalesce(F.floor(F.col(order) / F.lit(chunk_size)).cast("bigint"), F.lit(0))
     rows = df.withColumn("_chunk", chunk)
+    whole = F.struct(*[F.col(c) for c in df.columns])
     rows = rows.repartition(key, "_chunk")
     # Window order (order, dedupe): copies of a reading share its order value, so they
     # sit next to each other and a lag drops them, using the sort the windows need anyway.
@@ -76,7 +77,10 @@ def ordered_context_and_lives(df: DataFrame, carry: Sequence[str] = ("cycle",),
                     w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                 .withColumn("_rn", F.row_number().over(w_local))
                 .withColumn("_first_cycle", F.min_by("cycle", order).over(w_chunk))
-                .withColumn("_last", F.max_by(carried, order).over(w_chunk))
+                # The chunk's last reading carries every input column, so the summary
+                # needs the same columns as the rows and Spark reuses one exchange for
+                # both instead of scanning a narrower projection a second time.
+                .withColumn("_last", F.max_by(whole, order).over(w_chunk))
                 .withColumn("_n_inner", F.sum("_inner_reset").over(w_chunk)))
 
     w_chunks = Window.partitionBy(key).orderBy("_chunk")
@@ -96,7 +100,9 @@ def ordered_context_and_lives(df: DataFrame, carry: Sequence[str] = ("cycle",),
     summary = summary.drop("_n_inner")
 
     out = rows.join(summary, [key, "_chunk"], "inner")
-    prev = F.when(F.col("_lp").isNull(), F.col("_prev_last")).otherwise(F.col("_lp"))
+    prev_last = F.when(F.col("_prev_last").isNotNull(),
+                       F.struct(*[F.col(f"_prev_last.{c}").alias(c) for c in carry]))
+    prev = F.when(F.col("_lp").isNull(), prev_last).otherwise(F.col("_lp"))
     out = (out.withColumn("prev", prev)
               .withColumn("life_no", (F.col("_base") + F.col("_local_resets")).cast("bigint"))
               .withColumn("life_start", F.col("prev").isNull()

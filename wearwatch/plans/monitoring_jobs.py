@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
+from wearwatch import config
 from wearwatch.operators import diagnostics as D
 from wearwatch.operators import monitoring as M
 from wearwatch.operators import scoring as S
@@ -86,44 +87,55 @@ def segment_lives(spark: SparkSession, tables_dir: str,
                            dedupe="reading_id")
 
 
-def _lived(spark, tables_dir, chunk_size=DEFAULT_CHUNK_SIZE, sensors=False):
+KEYS = ["reading_id", "unit_id", "seq", "cycle", "status"]
+
+
+def _lived(spark, tables_dir, columns, chunk_size=DEFAULT_CHUNK_SIZE):
     """Scored readings with lives; copies are collapsed inside the (unit, chunk) shuffle."""
-    return _lived_and_current(spark, tables_dir, chunk_size, sensors)[0]
+    return _lived_and_current(spark, tables_dir, columns, chunk_size)[0]
 
 
-def _lived_and_current(spark, tables_dir, chunk_size=DEFAULT_CHUNK_SIZE, sensors=False):
-    return M.with_lives_and_current(_locked(spark, tables_dir, sensors=sensors, distinct=False),
-                                    chunk_size=chunk_size, dedupe="reading_id")
+def _lived_and_current(spark, tables_dir, columns, chunk_size=DEFAULT_CHUNK_SIZE):
+    """Lives context over exactly ``columns`` (plus the keys) of the scored readings.
+
+    Passing only what the job uses keeps the rows and the chunk summaries on the same
+    columns, so Spark scans and shuffles the telemetry once for both.
+    """
+    cols = list(dict.fromkeys(KEYS + list(columns)))
+    locked = _locked(spark, tables_dir, sensors=True, distinct=False).select(*cols)
+    return M.with_lives_and_current(locked, chunk_size=chunk_size, dedupe="reading_id")
 
 
 def status_transitions(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Write and return every status change per unit and life."""
-    trans = M.status_transitions(_lived(spark, tables_dir, chunk_size))
+    trans = M.status_transitions(_lived(spark, tables_dir, ["ts"], chunk_size))
     return write_table(spark, trans, "status_transitions", out_dir)
 
 
 def alarm_edges(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                 chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Write and return alarm raised / cleared events per unit and life."""
-    edges = M.alarm_edges(_lived(spark, tables_dir, chunk_size))
+    edges = M.alarm_edges(_lived(spark, tables_dir, ["ts"], chunk_size))
     return write_table(spark, edges, "alarm_edges", out_dir)
 
 
 def failure_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    chunk_size: int = DEFAULT_CHUNK_SIZE, max_cycle: int = 300) -> DataFrame:
     """Write and return one failure event per life that failed."""
-    fails = M.failure_events(_lived(spark, tables_dir, chunk_size), max_cycle=max_cycle)
+    fails = M.failure_events(_lived(spark, tables_dir, ["failed"], chunk_size),
+                             max_cycle=max_cycle)
     return write_table(spark, fails, "failure_events", out_dir)
 
 
 def prediction_history(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
-    lived, current = _lived_and_current(spark, tables_dir)
+    lived, current = _lived_and_current(spark, tables_dir, ["rul_cycles", "degradation"])
     return M.prediction_history(lived, n, current)
 
 
 def trend_series(spark: SparkSession, tables_dir: str, n: int = 60) -> DataFrame:
-    lived, current = _lived_and_current(spark, tables_dir, sensors=True)
+    lived, current = _lived_and_current(spark, tables_dir,
+                                        ["rul_cycles", *config.TREND_SENSORS])
     return M.trend_series(lived, n, current=current)
 
 
@@ -137,16 +149,16 @@ def alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_rul_range(spark: SparkSession, tables_dir: str, n: int = 60) -> DataFrame:
-    locked = _locked(spark, tables_dir)
-    lived, current = _lived_and_current(spark, tables_dir)
-    return M.recent_rul_range(M.current_life_tail(lived, n, current), locked)
+    lived, current = _lived_and_current(spark, tables_dir, ["rul_cycles"])
+    # Every unit has at least one reading in its current life, so the tail lists them all.
+    return M.recent_rul_range(M.current_life_tail(lived, n, current))
 
 
 def unit_life_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                       ) -> DataFrame:
     """One row per unit life with its span, alarms and ending."""
     # Lives, alarms and failures all come from one computation of the lives context.
-    lived = _lived(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    lived = _lived(spark, tables_dir, ["ts", "failed"]).persist(StorageLevel.MEMORY_AND_DISK)
     summary = write_table(spark, M.unit_life_summary(lived, M.alarm_edges(lived),
                                                      M.failure_events(lived)),
                           "unit_life_summary", out_dir)
@@ -192,7 +204,8 @@ def fleet_diagnostic_report(spark: SparkSession, tables_dir: str, out_dir: str |
     lim = limits(spark, tables_dir)
     # One scan and one (unit, chunk) shuffle of the telemetry feed every output: the
     # lives context holds each distinct reading once, with its score and sensors.
-    lived, current = _lived_and_current(spark, tables_dir, sensors=True)
+    used = ["ts", "degradation", "rul_cycles", "confidence", *D.limited_sensors(lim)]
+    lived, current = _lived_and_current(spark, tables_dir, used)
     lived = lived.persist(StorageLevel.MEMORY_AND_DISK)
     diag = write_table(spark, D.sensor_diagnostics(lived, lim), "",
                        f"{base}/sensor_diagnostics")
@@ -209,11 +222,12 @@ def fleet_diagnostic_report(spark: SparkSession, tables_dir: str, out_dir: str |
 def sensor_drift(spark: SparkSession, tables_dir: str, window: int = 20) -> DataFrame:
     """Per unit and limited sensor, the change of its mean from the first to the last
     ``window`` readings of the unit's current life."""
-    lived, current = _lived_and_current(spark, tables_dir, sensors=True)
-    return D.sensor_drift(lived, current, limits(spark, tables_dir), window)
+    lim = limits(spark, tables_dir)
+    lived, current = _lived_and_current(spark, tables_dir, D.limited_sensors(lim))
+    return D.sensor_drift(lived, current, lim, window)
 
 
 def unit_wear_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit life, the pace at which the wear score grows and the cycles left until it
     reaches 1 at that pace."""
-    return M.unit_wear_rate(_lived(spark, tables_dir))
+    return M.unit_wear_rate(_lived(spark, tables_dir, ["wear"]))
