@@ -11,7 +11,8 @@ BATCH_JOBS = [M.score_readings, M.failure_lock, M.latest_snapshot, M.units_needi
               M.segment_lives, M.prediction_history, M.trend_series, M.sensor_peaks,
               M.alert_counts, M.grade_sensors, M.sensor_grade_counts, M.fleet_rul_quantiles,
               M.recent_rul_range, T.label_rul, T.interaction_features, T.heuristic_rul_accuracy,
-              P.validate_payloads, P.latest_payload_status]
+              P.validate_payloads, P.latest_payload_status, M.sensor_drift, M.unit_wear_rate,
+              T.fleet_life_statistics]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
 
