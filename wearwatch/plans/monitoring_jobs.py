@@ -73,10 +73,12 @@ def units_needing_attention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def health_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintenance verdict, three-level tier and operator message of every reading's status."""
     return M.health_verdict(_locked(spark, tables_dir))
 
 
 def life_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of design life used, degradation and confidence percentages, with warning bands."""
     return M.life_indicators(_locked(spark, tables_dir))
 
 
@@ -129,26 +131,33 @@ def failure_events(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def prediction_history(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
+    """The last ``n`` predictions of each unit's current life, with its latest cycle and
+    degradation."""
     lived, current = _lived_and_current(spark, tables_dir, ["rul_cycles", "degradation"])
     return M.prediction_history(lived, n, current)
 
 
 def trend_series(spark: SparkSession, tables_dir: str, n: int = 60) -> DataFrame:
+    """The last ``n`` points of RUL and the trend sensors of each unit's current life, with
+    the chart's warning and critical lines."""
     lived, current = _lived_and_current(spark, tables_dir,
                                         ["rul_cycles", *config.TREND_SENSORS])
     return M.trend_series(lived, n, current=current)
 
 
 def sensor_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest value of every request sensor and of degradation per unit over its whole history."""
     cl = clean(spark, tables_dir)
     return M.sensor_peaks(S.add_heuristic_scores(cl))
 
 
 def alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per unit whose status is critical or failure imminent."""
     return M.alert_counts(_locked(spark, tables_dir))
 
 
 def recent_rul_range(spark: SparkSession, tables_dir: str, n: int = 60) -> DataFrame:
+    """Smallest and largest RUL over each unit's last ``n`` readings of its current life."""
     lived, current = _lived_and_current(spark, tables_dir, ["rul_cycles"])
     # Every unit has at least one reading in its current life, so the tail lists them all.
     return M.recent_rul_range(M.current_life_tail(lived, n, current))
@@ -167,6 +176,7 @@ def unit_life_summary(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def grade_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade of every limited sensor of every reading against its warning and critical levels."""
     return D.grade_sensors(clean(spark, tables_dir), limits(spark, tables_dir))
 
 
@@ -178,21 +188,25 @@ def sensor_diagnostics(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def sensor_grade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's limited sensors counted by their current grade."""
     diag = D.sensor_diagnostics(clean(spark, tables_dir), limits(spark, tables_dir))
     return D.sensor_grade_counts(diag)
 
 
 def maintenance_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered maintenance advice per unit from the rules on its current sensor grades."""
     lim = limits(spark, tables_dir)
     diag = D.sensor_diagnostics(clean(spark, tables_dir), lim)
     return D.maintenance_recommendations(diag, lim)
 
 
 def fleet_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per current health state across the fleet, with their share."""
     return D.fleet_status_counts(M.latest_snapshot(_locked(spark, tables_dir)))
 
 
 def fleet_rul_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of the fleet's current remaining life."""
     return D.fleet_rul_quantiles(M.latest_snapshot(_locked(spark, tables_dir)))
 
 

@@ -11,7 +11,6 @@ same ``out_dir`` resumes from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wearwatch.session import work_path
 from wearwatch.sources.tables import read_stream_table
@@ -44,12 +43,14 @@ def monitor_fleet_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def stream_score_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                           ) -> DataFrame:
+    """Score readings as they arrive; returns the scored table, one row per reading_id."""
     out = run_monitor(spark, tables_dir, out_dir, parts=("scoring",))
     return MON.read_scored(spark, out)
 
 
 def stream_diagnostics(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
+    """Running per-unit diagnostics (latest reading, alert count, peak degradation, count)."""
     out = run_monitor(spark, tables_dir, out_dir, parts=("scoring",))
     return MON.read_version(spark, f"{out}/diagnostics", MON.DIAG_SCHEMA)
 
@@ -60,30 +61,35 @@ def _ordered(spark, tables_dir, out_dir):
 
 def stream_status_transitions(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
+    """Status transitions emitted by the ordered per-unit streaming state."""
     out = _ordered(spark, tables_dir, out_dir)
     return MON.read_appended(spark, f"{out}/transitions", MON.TRANSITION_SCHEMA)
 
 
 def stream_alarms(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                   ) -> DataFrame:
+    """Alarm raised and cleared events emitted by the ordered per-unit streaming state."""
     out = _ordered(spark, tables_dir, out_dir)
     return MON.read_appended(spark, f"{out}/alarms", MON.ALARM_SCHEMA)
 
 
 def stream_failures(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                     ) -> DataFrame:
+    """One failure event per life, emitted by the ordered per-unit streaming state."""
     out = _ordered(spark, tables_dir, out_dir)
     return MON.read_appended(spark, f"{out}/failures", MON.FAILURE_SCHEMA)
 
 
 def stream_prediction_history(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
+    """Each unit's last 200 accepted predictions of its current life, kept by the stream."""
     out = _ordered(spark, tables_dir, out_dir)
     return MON.read_version(spark, f"{out}/history", MON.HISTORY_SCHEMA)
 
 
 def stream_late_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
+    """Per unit, readings the ordered state dropped as repeats or as late arrivals."""
     out = _ordered(spark, tables_dir, out_dir)
     return MON.read_version(spark, f"{out}/late", MON.LATE_SCHEMA)
 

@@ -18,6 +18,7 @@ from wearwatch.sources.tables import read_table
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lines table of a tables folder."""
     return read_table(spark, tables_dir, "cycle_lines")
 
 
@@ -46,52 +47,63 @@ def training_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def empty_column_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null count of every parsed column and whether each drop rule keeps it."""
     return P.empty_column_report(parsed(spark, tables_dir))
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, kept columns, distinct units and files of the parsed training data."""
     return P.dataset_profile(parsed(spark, tables_dir))
 
 
 def unit_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last cycle (the failure point) and row count of every training unit."""
     return L.unit_lifetimes(parsed(spark, tables_dir))
 
 
 def label_rul(spark: SparkSession, tables_dir: str, cap: int = config.RUL_CAP) -> DataFrame:
+    """Every accepted row with its unit's last cycle, its RUL and the RUL capped from above."""
     return L.label_rul(parsed(spark, tables_dir), cap).select(
         "line_id", "source_file", "unit_id", "cycle", "max_cycle", "rul", "rul_capped")
 
 
 def label_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest capped RUL label."""
     return L.label_range(L.label_rul(parsed(spark, tables_dir)))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` labelled rows by file, unit, cycle and line id."""
     return P.preview_rows(L.label_rul(parsed(spark, tables_dir)), n)
 
 
 def sensor_stddev(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null count and sample standard deviation of each sensor."""
     return P.sensor_stddev(parsed(spark, tables_dir)).select("sensor", "n", "std")
 
 
 def sensor_selection(spark: SparkSession, tables_dir: str,
                      min_std: float = config.MIN_SENSOR_STD) -> DataFrame:
+    """Each sensor's deviation and whether it exceeds the selection threshold."""
     return P.sensor_selection(parsed(spark, tables_dir), min_std=min_std)
 
 
 def sensor_traces(spark: SparkSession, tables_dir: str, units=(1, 50, 100),
                   max_sensors: int = 16) -> DataFrame:
+    """Per-cycle values of the first kept sensors for the chosen unit numbers of every file."""
     rows = parsed(spark, tables_dir)
     return P.sensor_traces(rows, P.kept_sensors(rows), units, max_sensors)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, test_fraction: float = 0.2,
                      seed: int = 42, by: str = "row") -> DataFrame:
+    """Seeded, hash-based train or test side of every accepted row."""
     return parsed(spark, tables_dir).select(
         "line_id", FE.split_column(test_fraction, seed, by).alias("split"))
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept sensors of every accepted row as a feature array (NULL as 0.0), with its label."""
     rows = parsed(spark, tables_dir)
     kept = P.kept_sensors(rows)
     return L.label_rul(rows).select(
