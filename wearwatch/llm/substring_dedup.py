@@ -164,7 +164,8 @@ def remove_repeated_passages(documents: DataFrame, buckets: int | None = None) -
     buckets = buckets or 3 * partitions
     known = docs.where("doc_id is not null")
     anchors = _copies(known.mapInArrow(_anchors(buckets), PACKED), earlier_only=False)
-    extended = known.join(anchors, "doc_id").mapInArrow(_extensions(buckets), PACKED)
+    # A left join like the last one, so that both read the same shuffled texts.
+    extended = docs.join(anchors, "doc_id", "left").mapInArrow(_extensions(buckets), PACKED)
     repeated = _copies(extended, earlier_only=True)
     return docs.join(repeated, "doc_id", "left").mapInArrow(
         _rest, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
