@@ -31,6 +31,8 @@ COVER = (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 
 PACKED = "bucket int, doc array<bigint>, pos array<int>, code array<bigint>"
+PACKED_ANCHORS = PACKED.replace("code array<bigint>", "code array<int>")
+FOUND = "part int, doc array<bigint>, pos array<int>"
 MARKS = "doc_id bigint, pos array<int>"
 
 
@@ -38,18 +40,23 @@ def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
 
 
-def _pack(doc: np.ndarray, pos: np.ndarray, code: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per hash bucket with the documents, positions and hashes that fall in it."""
+def _pack(doc: np.ndarray, pos: np.ndarray, code: np.ndarray, buckets: int, short: bool = False) -> pa.RecordBatch:
+    """One row per hash bucket with the documents, positions and hashes that fall in it.
+
+    `short` keeps the lower half of the hashes; the bucket stands for a part of the other.
+    """
     bucket = ((code >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
-    bounds = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]) if len(bucket) else np.zeros(1, int)
+    bounds = _runs(bucket)
     return pa.RecordBatch.from_arrays(
         [
             pa.array(bucket[bounds[:-1]]),
             _lists(doc[order], bounds, pa.int64()),
             _lists(pos[order], bounds, pa.int32()),
-            _lists(code[order].view(np.int64), bounds, pa.int64()),
+            _lists(code[order].astype(np.uint32).view(np.int32), bounds, pa.int32())
+            if short
+            else _lists(code[order].view(np.int64), bounds, pa.int64()),
         ],
         names=["bucket", "doc", "pos", "code"],
     )
@@ -65,7 +72,7 @@ def _anchors(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             pos = at - words.first[words.doc[at]]
             keep = in_cover[pos % PERIOD]
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            yield _pack(ids[words.doc[at[keep]]], pos[keep], code[keep], buckets)
+            yield _pack(ids[words.doc[at[keep]]], pos[keep], code[keep], buckets, short=True)
 
     return emit
 
@@ -99,14 +106,23 @@ def _marked(column: pa.Array, words: w.Words) -> np.ndarray:
     return words.first[doc[inside]] + pos[inside]
 
 
-def _find_copies(earlier_only: bool) -> Callable[[pa.Table], pa.Table]:
-    """Positions whose hash another document holds, or only those that an earlier one holds."""
+def _columns(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    return [rows.column(x).combine_chunks().flatten().to_numpy(zero_copy_only=False) for x in names]
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Bounds of the runs of equal values."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1], True]) if len(values) else np.zeros(1, int)
+
+
+def _find_copies(earlier_only: bool, parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Positions whose hash another document holds, or only those that an earlier one holds.
+
+    They come in one row for each of `parts` groups of documents.
+    """
 
     def find(rows: pa.Table) -> pa.Table:
-        doc, pos, code = (
-            rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            for name in ("doc", "pos", "code")
-        )
+        doc, pos, code = _columns(rows, "doc", "pos", "code")
         order = np.argsort(code)
         by_doc, code = doc[order], code[order]
         starts = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
@@ -115,18 +131,32 @@ def _find_copies(earlier_only: bool) -> Callable[[pa.Table], pa.Table]:
         hit = by_doc > least
         if not earlier_only:
             hit |= np.repeat(np.maximum.reduceat(by_doc, starts), sizes) > by_doc
-        found = order[hit]
-        found = found[np.argsort(doc[found], kind="stable")]
-        doc, pos = doc[found], pos[found]
-        bounds = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1], True]) if len(doc) else np.zeros(1, int)
-        return pa.table({"doc_id": doc[bounds[:-1]], "pos": _lists(pos, bounds, pa.int32())})
+        doc, pos = doc[order[hit]], pos[order[hit]]
+        part = (w.mix(doc.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part)
+        bounds = _runs(part[order])
+        return pa.table(
+            {
+                "part": part[order][bounds[:-1]],
+                "doc": _lists(doc[order], bounds, pa.int64()),
+                "pos": _lists(pos[order], bounds, pa.int32()),
+            }
+        )
 
     return find
 
 
-def _copies(packed: DataFrame, earlier_only: bool) -> DataFrame:
-    found = packed.groupBy("bucket").applyInArrow(_find_copies(earlier_only), MARKS)
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("pos")).alias("pos"))
+def _by_document(rows: pa.Table) -> pa.Table:
+    doc, pos = _columns(rows, "doc", "pos")
+    order = np.argsort(doc)
+    bounds = _runs(doc[order])
+    return pa.table({"doc_id": doc[order][bounds[:-1]], "pos": _lists(pos[order], bounds, pa.int32())})
+
+
+def _copies(packed: DataFrame, earlier_only: bool, parts: int) -> DataFrame:
+    """Documents with the positions that `_find_copies` finds in them."""
+    found = packed.groupBy("bucket").applyInArrow(_find_copies(earlier_only, parts), FOUND)
+    return found.groupBy("part").applyInArrow(_by_document, MARKS)
 
 
 def _rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,10 +193,10 @@ def remove_repeated_passages(documents: DataFrame, buckets: int | None = None) -
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = buckets or 3 * partitions
     known = docs.where("doc_id is not null")
-    anchors = _copies(known.mapInArrow(_anchors(buckets), PACKED), earlier_only=False)
+    anchors = _copies(known.mapInArrow(_anchors(buckets), PACKED_ANCHORS), earlier_only=False, parts=buckets)
     # A left join like the last one, so that both read the same shuffled texts.
     extended = docs.join(anchors, "doc_id", "left").mapInArrow(_extensions(buckets), PACKED)
-    repeated = _copies(extended, earlier_only=True)
+    repeated = _copies(extended, earlier_only=True, parts=buckets)
     return docs.join(repeated, "doc_id", "left").mapInArrow(
         _rest, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
     )
