@@ -186,12 +186,12 @@ def remove_repeated_passages(documents: DataFrame, buckets: int | None = None) -
     compared. Rows that share a doc_id count as one document: what is removed from one of
     them is removed at the same positions from the others.
 
-    `buckets`: groups of hashes, each handled in one task's memory; three for each shuffle
-    partition unless given.
+    `buckets`: groups of hashes, each handled in one task's memory; as many as
+    shuffle partitions unless given.
     """
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = buckets or 3 * partitions
+    buckets = buckets or partitions
     known = docs.where("doc_id is not null")
     anchors = _copies(known.mapInArrow(_anchors(buckets), PACKED_ANCHORS), earlier_only=False, parts=buckets)
     # A left join like the last one, so that both read the same shuffled texts.
