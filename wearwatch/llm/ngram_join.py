@@ -36,8 +36,8 @@ PERCENT = 80
 ROWS = 4
 TILES = 28
 BAND = 1.01 * 100 / PERCENT
-BITS = 1024
-BLOCK = 512
+BITS = 4096
+BLOCK = 128
 SKETCH = "doc_id bigint, text_key bigint, n_shingles bigint, class bigint, tiles array<bigint>"
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, ROWS * TILES, dtype=np.uint64) | np.uint64(1)
