@@ -42,6 +42,12 @@ def test_validation_curve_ends_at_model_rmse(fitted):
     assert math.isclose(curve[-1][1], fitted.metrics["rmse"], rel_tol=1e-9)
 
 
+def test_fit_does_not_depend_on_the_input_partitions(parsed, fitted):
+    again = T.fit_recipe(parsed.repartition(7), SMALL)
+    assert again.cached.rdd.getNumPartitions() == fitted.cached.rdd.getNumPartitions() > 1
+    assert math.isclose(again.metrics["rmse"], fitted.metrics["rmse"], rel_tol=1e-9)
+
+
 def test_truncated_boosting_equals_a_shorter_fit(parsed):
     plain = dataclasses.replace(SMALL, subsample=1.0, colsample=1.0)
     long = T.fit_recipe(parsed, plain, trees=10)

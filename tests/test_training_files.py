@@ -55,7 +55,7 @@ def test_rejects_with_reasons(spark):
     lines = [(1, "junk #x;;", "BAD_KEY"), (2, good + " " + good, "TOO_MANY_FIELDS"),
              (3, good.replace("0.0004", "0,0004"), "BAD_NUMBER"), (4, "1 7 0.1", None),
              (5, good.replace("100.0", "1e2").replace("500.25", "NaN"), None), (6, "   ", None),
-             (7, "1.5 2 3", "BAD_KEY")]
+             (7, "1.5 2 3", "BAD_KEY"), (8, "1 5\r", "BAD_KEY"), (9, "1 5 1.5\r", "BAD_NUMBER")]
     df = spark.createDataFrame([(i, "train_x.txt", i, text) for i, text, _ in lines],
                                "line_id BIGINT, source_file STRING, line_no BIGINT, line STRING")
     rej = {r.line_id: r.reason for r in TF.training_line_rejects(df).collect()}

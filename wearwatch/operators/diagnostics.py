@@ -13,8 +13,6 @@ from wearwatch.functions.numeric import safe_div
 from wearwatch.operators.latest import pick_aggs, picked
 from wearwatch.operators.monitoring import confidence_pct, degradation_pct
 
-MAX_LIMIT_ROWS = 10_000
-
 
 def limits_frame(spark: SparkSession, limits=config.DEFAULT_SENSOR_LIMITS) -> DataFrame:
     """The default limits as a DataFrame with the sensor_limits schema."""
@@ -24,16 +22,10 @@ def limits_frame(spark: SparkSession, limits=config.DEFAULT_SENSOR_LIMITS) -> Da
         "crit_at DOUBLE")
 
 
-def limited_sensors(limits: DataFrame, max_rows: int = MAX_LIMIT_ROWS) -> list[str]:
-    """Sensor names of a limits table, checked to be a small configuration table.
-
-    The list decides which columns to unpivot, and the size check is the bound that
-    makes broadcasting the limits safe.
-    """
-    names = [r.sensor for r in limits.select("sensor").limit(max_rows + 1).collect()]
-    if len(names) > max_rows:
-        raise ValueError(f"sensor_limits holds more than {max_rows} rows")
-    return list(dict.fromkeys(n for n in names if n is not None))
+def limited_sensors(limits: DataFrame) -> list[str]:
+    """Distinct sensor names of a limits table, which decide the columns to unpivot."""
+    names = limits.where("sensor is not null").groupBy("sensor").count().orderBy("sensor")
+    return [r.sensor for r in names.collect()]
 
 
 def _present(df: DataFrame, sensors: Sequence[str]) -> DataFrame:
@@ -63,7 +55,7 @@ def grade_sensors(clean: DataFrame, limits: DataFrame) -> DataFrame:
     long = df.select("reading_id", "unit_id", "seq", F.inline(F.array(*[
         F.struct(F.lit(s).alias("sensor"), F.col(s).alias("value")) for s in sensors])))
     long = long.filter(F.col("value").isNotNull())
-    graded = long.join(F.broadcast(limits), "sensor")
+    graded = long.join(limits, "sensor")
     return graded.select(
         "reading_id", "unit_id", "seq", "sensor", "value",
         deviation_pct(F.col("value"), F.col("baseline")).alias("deviation_pct"),
@@ -85,7 +77,7 @@ def sensor_diagnostics(clean: DataFrame, limits: DataFrame) -> DataFrame:
     long = per_unit.select("unit_id", F.inline(F.array(*[
         F.struct(F.lit(s).alias("sensor"), F.col(f"_cur_{s}").alias("_cur"),
                  F.col(f"_peak_{s}").alias("_peak")) for s in sensors])))
-    joined = long.join(F.broadcast(limits), "sensor")
+    joined = long.join(limits, "sensor")
     current = F.coalesce(F.col("_cur"), F.col("baseline"))
     return joined.select(
         "unit_id", "sensor", "name", F.col("unit").alias("measure_unit"), "baseline",
@@ -108,7 +100,7 @@ def maintenance_recommendations(diagnostics: DataFrame, limits: DataFrame,
     """Fired rules per unit, numbered in rule order. A sensor without limits fires no
     rule."""
     limited_sensors(limits)
-    with_warn = diagnostics.join(F.broadcast(limits.select("sensor", "warn_at")), "sensor")
+    with_warn = diagnostics.join(limits.select("sensor", "warn_at"), "sensor")
     flags = []
     for i, rule in enumerate(rules):
         if rule.kind == "any_grade":
@@ -220,7 +212,7 @@ def sensor_drift(lived: DataFrame, current: DataFrame, limits: DataFrame, window
     long = both.select("unit_id", "n_early", F.inline(F.array(*[
         F.struct(F.lit(s).alias("sensor"), F.col(f"early_{s}").alias("early_mean"),
                  F.col(f"late_{s}").alias("late_mean")) for s in sensors])))
-    out = long.join(F.broadcast(limits.select("sensor", "baseline", "warn_at")), "sensor")
+    out = long.join(limits.select("sensor", "baseline", "warn_at"), "sensor")
     drift = F.col("late_mean") - F.col("early_mean")
     return out.select(
         "unit_id", "sensor", F.col("n_early").cast("bigint").alias("n_window"), "early_mean",

@@ -137,24 +137,19 @@ class FitResult:
             self.cached.unpersist()
 
 
-ROWS_PER_PARTITION = 250_000
+FIT_PARTITIONS = 4
 
 
-def _persist(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Persist training rows in partitions sized by row count.
+def _persist(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Persist training rows in a layout that depends on the rows alone.
 
-    Tree fitting runs several Spark jobs per tree, each with one task per partition, so
-    partitions follow the data volume: few for small data, many at scale.
+    Tree fitting draws its row samples by partition and position, so rows are spread by
+    ``line_id`` and sorted by it: the same rows and ``partitions`` give the same model however
+    the input was cut. Raise ``partitions`` with the data; small data fits faster with few.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    want = max(1, -(-n // rows_per_partition))
-    if want < cached.rdd.getNumPartitions():
-        out = cached.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
-    else:
-        out = cached.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.repartition(partitions, "line_id").sortWithinPartitions("line_id")
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
-    cached.unpersist()
     return out
 
 
@@ -232,7 +227,7 @@ def grid_search(parsed: DataFrame, recipe: config.Recipe, parallelism: int | Non
     max_trees = max(recipe.trees)
     prep_stage = pipeline(data, 1, 1, 0.1, 1.0, 1.0, recipe.seed)
     featurize = PipelineModel(stages=[prep_stage.getStages()[0], prep_stage.getStages()[1]])
-    feats = _persist(featurize.transform(train).select("fold", FEATURES, "label"))
+    feats = _persist(featurize.transform(train).select("line_id", "fold", FEATURES, "label"))
 
     def run(task):
         depth, rate, fold = task

@@ -62,14 +62,19 @@ def _locked(spark: SparkSession, tables_dir: str, sensors: bool = False,
     return locked.select(*keep)
 
 
+def _carried(lim: DataFrame) -> list[str]:
+    """Limited sensors that readings carry; a limit may name one that they lack."""
+    return [x for x in D.limited_sensors(lim) if x in config.SENSOR_COLUMNS]
+
+
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest reading of every unit with its prediction."""
-    return M.latest_snapshot(_locked(spark, tables_dir))
+    return M.latest_snapshot(_locked(spark, tables_dir, distinct=False))
 
 
 def units_needing_attention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units ranked by the remaining life of their latest reading, least first."""
-    return M.units_needing_attention(_locked(spark, tables_dir))
+    return M.units_needing_attention(_locked(spark, tables_dir, distinct=False))
 
 
 def health_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +152,7 @@ def trend_series(spark: SparkSession, tables_dir: str, n: int = 60) -> DataFrame
 
 def sensor_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest value of every request sensor and of degradation per unit over its whole history."""
-    cl = clean(spark, tables_dir)
+    cl = raw_readings(spark, tables_dir)
     return M.sensor_peaks(S.add_heuristic_scores(cl))
 
 
@@ -183,31 +188,31 @@ def grade_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_diagnostics(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
     """Write and return the per-unit sensor detail table."""
-    diag = D.sensor_diagnostics(clean(spark, tables_dir), limits(spark, tables_dir))
+    diag = D.sensor_diagnostics(raw_readings(spark, tables_dir), limits(spark, tables_dir))
     return write_table(spark, diag, "sensor_diagnostics", out_dir)
 
 
 def sensor_grade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unit's limited sensors counted by their current grade."""
-    diag = D.sensor_diagnostics(clean(spark, tables_dir), limits(spark, tables_dir))
+    diag = D.sensor_diagnostics(raw_readings(spark, tables_dir), limits(spark, tables_dir))
     return D.sensor_grade_counts(diag)
 
 
 def maintenance_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered maintenance advice per unit from the rules on its current sensor grades."""
     lim = limits(spark, tables_dir)
-    diag = D.sensor_diagnostics(clean(spark, tables_dir), lim)
+    diag = D.sensor_diagnostics(raw_readings(spark, tables_dir), lim)
     return D.maintenance_recommendations(diag, lim)
 
 
 def fleet_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units per current health state across the fleet, with their share."""
-    return D.fleet_status_counts(M.latest_snapshot(_locked(spark, tables_dir)))
+    return D.fleet_status_counts(M.latest_snapshot(_locked(spark, tables_dir, distinct=False)))
 
 
 def fleet_rul_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of the fleet's current remaining life."""
-    return D.fleet_rul_quantiles(M.latest_snapshot(_locked(spark, tables_dir)))
+    return D.fleet_rul_quantiles(M.latest_snapshot(_locked(spark, tables_dir, distinct=False)))
 
 
 def fleet_diagnostic_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None
@@ -218,7 +223,7 @@ def fleet_diagnostic_report(spark: SparkSession, tables_dir: str, out_dir: str |
     lim = limits(spark, tables_dir)
     # One scan and one (unit, chunk) shuffle of the telemetry feed every output: the
     # lives context holds each distinct reading once, with its score and sensors.
-    used = ["ts", "degradation", "rul_cycles", "confidence", *D.limited_sensors(lim)]
+    used = ["ts", "degradation", "rul_cycles", "confidence", *_carried(lim)]
     lived, current = _lived_and_current(spark, tables_dir, used)
     lived = lived.persist(StorageLevel.MEMORY_AND_DISK)
     diag = write_table(spark, D.sensor_diagnostics(lived, lim), "",
@@ -237,7 +242,7 @@ def sensor_drift(spark: SparkSession, tables_dir: str, window: int = 20) -> Data
     """Per unit and limited sensor, the change of its mean from the first to the last
     ``window`` readings of the unit's current life."""
     lim = limits(spark, tables_dir)
-    lived, current = _lived_and_current(spark, tables_dir, D.limited_sensors(lim))
+    lived, current = _lived_and_current(spark, tables_dir, _carried(lim))
     return D.sensor_drift(lived, current, lim, window)
 
 

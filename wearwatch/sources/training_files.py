@@ -21,10 +21,10 @@ N_FIELDS = len(config.TELEMETRY_COLUMNS)
 
 # A training file: the name after the last '/' starts with 'train' in any case and ends
 # with '.txt'.
-TRAINING_FILE_PATTERN = r"(?i:train)[^/]*\.txt$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_PATTERN = r"^(?i)nan$"
+TRAINING_FILE_PATTERN = r"(?i:train)[^/]*\.txt\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NAN_PATTERN = r"^(?i)nan\z"
 
 
 class NoTrainingFilesError(RuntimeError):
