@@ -130,10 +130,14 @@ def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tile_pairs(rows: pa.Table) -> pa.Table:
-    """Pairs of separate components in one tile whose sizes and bitmaps allow a link."""
+    """Pairs of separate components in one tile whose sizes and bitmaps allow a link.
+
+    A class stands in its own size band, its home, and in the next. Two classes of one band meet
+    in both, so a pair counts only where one of them is at home.
+    """
     rows = rows.sort_by([(x, "ascending") for x in ("tile", "band", "label", "class")])
-    tile, band, label, key, size = (
-        rows.column(x).to_numpy() for x in ("tile", "band", "label", "class", "size")
+    tile, band, label, key, size, home = (
+        rows.column(x).to_numpy() for x in ("tile", "band", "label", "class", "size", "home")
     )
     bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(key), -1)
     bounds = np.flatnonzero(np.r_[True, (tile[1:] != tile[:-1]) | (band[1:] != band[:-1]), True])
@@ -146,7 +150,8 @@ def _tile_pairs(rows: pa.Table) -> pa.Table:
                 x, y = slice(i, min(i + BLOCK, hi)), slice(j, min(j + BLOCK, hi))
                 small = np.minimum(size[x][:, None], size[y])
                 large = np.maximum(size[x][:, None], size[y])
-                x, y = np.nonzero((label[x][:, None] < label[y]) & (100 * small >= PERCENT * large))
+                wanted = (label[x][:, None] < label[y]) & (home[x][:, None] | home[y])
+                x, y = np.nonzero(wanted & (100 * small >= PERCENT * large))
                 x, y = x + i, y + j
                 only_x = np.bitwise_count(bits[x] & ~bits[y]).sum(axis=1, dtype=np.int64)
                 only_y = np.bitwise_count(bits[y] & ~bits[x]).sum(axis=1, dtype=np.int64)
@@ -213,7 +218,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     band = F.floor(F.log(BAND, F.col("size")))
     third = (
         split.join(sizes, "class")
-        .withColumn("band", F.explode(F.array(band, band + 1)))
+        .withColumn("home", F.explode(F.array(F.lit(True), F.lit(False))))
+        .withColumn("band", F.when(F.col("home"), band).otherwise(band + 1))
         .withColumn("bucket", F.pmod(F.xxhash64("tile", "band"), F.lit(buckets)))
         .groupBy("bucket")
         .applyInArrow(_tile_pairs, "a bigint, b bigint")
