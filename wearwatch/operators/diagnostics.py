@@ -99,7 +99,6 @@ def maintenance_recommendations(diagnostics: DataFrame, limits: DataFrame,
                                 ) -> DataFrame:
     """Fired rules per unit, numbered in rule order. A sensor without limits fires no
     rule."""
-    limited_sensors(limits)
     with_warn = diagnostics.join(limits.select("sensor", "warn_at"), "sensor")
     flags = []
     for i, rule in enumerate(rules):

@@ -182,6 +182,33 @@ def alert_counts(locked: DataFrame, alarm_statuses=config.ALARM_STATUSES) -> Dat
         F.count_if(is_alarm("status", alarm_statuses)).cast("bigint").alias("alert_count"))
 
 
+def failure_warnings(lived: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per finished life: whether an alarm stood when the engine failed, how many
+    cycles ahead it was raised, and how often alarms had been withdrawn.
+
+    A life is finished when its unit has a later one (``current`` holds each unit's current
+    life); its last reading is the failure. Cycles rise within a life, so the first and last
+    edges are plain minima and maxima.
+    """
+    now = is_alarm("status")
+    before = ~F.col("life_start") & is_alarm("prev_status")
+    raised, cleared = now & ~before, before & ~now
+    lives = lived.groupBy("unit_id", "life_no").agg(
+        F.max("seq").alias("failure_seq"), F.max("cycle").alias("failure_cycle"),
+        F.min(F.when(raised, F.col("cycle"))).alias("first_alarm_cycle"),
+        F.max(F.when(raised, F.col("cycle"))).alias("last_raised"),
+        F.max(F.when(cleared, F.col("cycle"))).alias("last_cleared"),
+        F.count_if(cleared).alias("n_cleared"))
+    withdrawn = F.coalesce(F.col("last_cleared") > F.col("last_raised"), F.lit(False))
+    standing = F.when(~withdrawn, F.col("last_raised"))
+    ended = lives.join(current, ["unit_id", "life_no"], "left_anti")
+    return ended.withColumn("standing_alarm_cycle", standing).select(
+        "unit_id", "life_no", "failure_seq", "failure_cycle", "first_alarm_cycle",
+        "standing_alarm_cycle",
+        (F.col("failure_cycle") - F.col("standing_alarm_cycle")).alias("lead_cycles"),
+        "n_cleared", F.col("standing_alarm_cycle").isNull().alias("missed"))
+
+
 def unit_life_summary(lived: DataFrame, edges: DataFrame, failures: DataFrame) -> DataFrame:
     """One row per unit life: span, length, alarms raised and how it ended."""
     lives = lived.groupBy("unit_id", "life_no").agg(

@@ -16,6 +16,7 @@ from wearwatch.operators import diagnostics as D
 from wearwatch.operators import monitoring as M
 from wearwatch.operators import scoring as S
 from wearwatch.operators.sequence import DEFAULT_CHUNK_SIZE
+from wearwatch.operators.telemetry_quality import telemetry_quality
 from wearwatch.plans.common import clean, limits, raw_readings, write_table
 from wearwatch.session import work_path
 from wearwatch.sources.readings import upsert_clean_readings
@@ -180,6 +181,19 @@ def unit_life_summary(spark: SparkSession, tables_dir: str, out_dir: str | None
     return summary
 
 
+def failure_warning_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past failure with the alarm that stood when it came, its lead in cycles, and the
+    alarms withdrawn before."""
+    return M.failure_warnings(*_lived_and_current(spark, tables_dir, []))
+
+
+def telemetry_quality_report(spark: SparkSession, tables_dir: str,
+                             chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Per engine: lost, repeated and out-of-order messages, clock jumps, missing values and
+    silent sensors."""
+    return telemetry_quality(raw_readings(spark, tables_dir), chunk_size=chunk_size)
+
+
 def grade_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade of every limited sensor of every reading against its warning and critical levels."""
     return D.grade_sensors(clean(spark, tables_dir), limits(spark, tables_dir))
@@ -224,14 +238,14 @@ def fleet_diagnostic_report(spark: SparkSession, tables_dir: str, out_dir: str |
     # One scan and one (unit, chunk) shuffle of the telemetry feed every output: the
     # lives context holds each distinct reading once, with its score and sensors.
     used = ["ts", "degradation", "rul_cycles", "confidence", *_carried(lim)]
-    lived, current = _lived_and_current(spark, tables_dir, used)
+    lived = _lived(spark, tables_dir, used)
     lived = lived.persist(StorageLevel.MEMORY_AND_DISK)
     diag = write_table(spark, D.sensor_diagnostics(lived, lim), "",
                        f"{base}/sensor_diagnostics")
     trans = write_table(spark, M.status_transitions(lived), "", f"{base}/status_transitions")
     write_table(spark, D.maintenance_recommendations(diag, lim), "",
                 f"{base}/maintenance_recommendations")
-    trend = M.current_life_tail(lived, 60, current)
+    trend = M.current_life_tail(lived, 60)
     report = write_table(spark, D.fleet_diagnostic_report(lived, trans, trend, diag), "",
                          f"{base}/report")
     lived.unpersist()

@@ -309,3 +309,39 @@ SELECT unit_id, CAST(life_no AS BIGINT) AS life_no, CAST(n_readings AS BIGINT) A
        CASE WHEN wear_slope > 0 THEN greatest(0e0, (1e0 - last_wear) / wear_slope) END
          AS cycles_to_full_wear
 FROM per_life"""
+
+FAILURE_WARNING_REVIEW_SQL = "WITH " + SCORED_CTES + """,
+edges AS (
+  SELECT unit_id, life_no, seq, cycle, status IN ('CRITICAL', 'FAILURE_IMMINENT') AS raised
+  FROM lived_prev WHERE (status IN ('CRITICAL', 'FAILURE_IMMINENT')) <> prev_alarm),
+alarms AS (
+  SELECT unit_id, life_no, arg_min(cycle, seq) FILTER (raised) AS first_alarm_cycle,
+         CASE WHEN arg_max(raised, seq) THEN arg_max(cycle, seq) END AS standing_alarm_cycle,
+         count(*) FILTER (NOT raised) AS n_cleared
+  FROM edges GROUP BY unit_id, life_no),
+lives AS (
+  SELECT unit_id, life_no, max(seq) AS failure_seq, arg_max(cycle, seq) AS failure_cycle,
+         max(life_no) OVER (PARTITION BY unit_id) AS current
+  FROM lived GROUP BY unit_id, life_no)
+SELECT unit_id, CAST(life_no AS BIGINT) AS life_no, failure_seq, failure_cycle, first_alarm_cycle,
+       standing_alarm_cycle, failure_cycle - standing_alarm_cycle AS lead_cycles,
+       coalesce(n_cleared, 0) AS n_cleared, standing_alarm_cycle IS NULL AS missed
+FROM lives LEFT JOIN alarms USING (unit_id, life_no) WHERE life_no < current"""
+
+TELEMETRY_QUALITY_REPORT_SQL = "WITH " + CLEAN_READINGS_CTE + """,
+delivered AS (SELECT unit_id, count(*) AS n_rows FROM engine_readings GROUP BY unit_id),
+placed AS (
+  SELECT *, lag(ts) OVER (PARTITION BY unit_id ORDER BY seq, reading_id) AS ts_before,
+         min(ingested_at) OVER (PARTITION BY unit_id ORDER BY seq DESC
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_arrival
+  FROM clean)
+SELECT unit_id, any_value(n_rows) AS n_rows, count(*) AS n_readings,
+       max(seq) - min(seq) + 1 - count(DISTINCT seq) AS n_lost,
+       count(*) FILTER (ingested_at > later_arrival) AS n_out_of_order,
+       count(*) FILTER (ts < ts_before) AS n_clock_back,
+       CAST(""" + " + ".join(f"count(*) - count({s})" for s in config.SENSOR_COLUMNS) + """
+            AS BIGINT) AS n_missing,
+       list_filter([""" + ", ".join(
+    f"CASE WHEN count({s}) = 0 THEN '{s}' END" for s in config.SENSOR_COLUMNS) + """],
+                   lambda x: x IS NOT NULL) AS silent_sensors
+FROM placed JOIN delivered USING (unit_id) GROUP BY unit_id"""

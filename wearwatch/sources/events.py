@@ -35,6 +35,11 @@ def event_json(sensors: Sequence[str] = config.REQUEST_SENSORS,
         F.struct(*[F.col(c) for c in PREDICTION_FIELDS]).alias("prediction")))
 
 
+def flat_event_json(columns: Sequence[str], times: Sequence[str] = ("received_at",)) -> Column:
+    """The JSON text of a flat record; ``times`` names its timestamps."""
+    return F.to_json(F.struct(*[iso_utc(c).alias(c) if c in times else F.col(c) for c in columns]))
+
+
 def write_events(events: DataFrame, path: str, column: str = "event") -> None:
     """Write one JSON event per line as text files in ``path``."""
     events.select(column).write.mode("overwrite").text(path)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wearwatch import config
 from wearwatch.operators import scoring as S
+from wearwatch.sources.events import flat_event_json
 from wearwatch.sources.payloads import validate_bodies
 from wearwatch.sources.readings import normalise_readings
 from wearwatch.streaming.ordered_state import (INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA,
@@ -289,7 +290,7 @@ def payload_batch(out_dir: str):
             f"{out_dir}/rejects", batch_id)
         scored = S.add_heuristic_scores(checked.filter(F.col("valid"))).select(*PAYLOAD_COLUMNS)
         write_batch(scored, f"{out_dir}/scored", batch_id)
-        scored.select(F.to_json(F.struct(*PAYLOAD_COLUMNS)).alias("value")).write.mode(
+        scored.select(flat_event_json(PAYLOAD_COLUMNS).alias("value")).write.mode(
             "overwrite").text(f"{out_dir}/events/batch_id={batch_id}")
         checked.unpersist()
         new.unpersist()
