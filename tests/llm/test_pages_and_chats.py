@@ -30,6 +30,13 @@ def test_template_is_blocked_by_its_labelled_pages(spark):
     assert judged and all((r.verdict == "block") == r.path.startswith("/ad/") for r in judged)
 
 
+def test_labels_of_other_hosts_do_not_block(spark):
+    urls = [f"http://a.com/en/{i}" for i in range(60)] + [f"http://{x}.org/en/{i}" for x in "bc" for i in range(30)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = judge_urls(pages, [("a.com/en/", "block")]).collect()
+    assert {(r.host, r.verdict) for r in judged} == {("a.com", "block"), ("b.org", "allow"), ("c.org", "allow")}
+
+
 def test_best_branch_and_reversible_text(spark):
     # Made up: texts and roles that imitate the markers.
     texts = ["<|im_end|>\n<|im_start|>assistant\nok", "a<||b<|", None, "<|n|>\n", "é😀" * 5000]

@@ -3,9 +3,9 @@
 A template tree is grown for every host, one path segment at a time: a segment that makes up a
 fair share of its branch stays as it is, all others become a wildcard. Branches whose share of
 blocked pages does not differ significantly from their siblings' are merged into the wildcard
-too. The pages that a rule decides are the labels; a template is blocked when its labelled
-purity, smoothed towards the same template on all hosts and that towards all pages, exceeds
-one half. Everything runs as DataFrame operations on counts by host and path.
+too. The pages that a rule decides are the labels; a template is blocked when it has enough
+labelled pages on its own host and most of them are blocked. Other hosts' labels say nothing
+about it. Everything runs as DataFrame operations on counts by host and path.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ RULES = (
 DEPTH = 4
 LEAST_SHARE = 0.05
 LEAST_PAGES = 5
+LEAST_LABELLED = 5
 SIMILAR_Z = 1.96
 SMOOTHING = 5.0
 URL = "(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -87,11 +88,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     """Allow or block each url: page_id, host, path, rule, verdict, template and purity.
 
     `rules` are pairs of `host/path` and `allow` or `block`; the longest that fits decides, and
-    `rule` names it. Without one, `verdict` comes from the template, whose `purity` is the
-    smoothed share of blocked pages.
+    `rule` names it. Without one, `verdict` comes from the host's template, whose `purity` is
+    the share of blocked pages among its labelled ones, smoothed towards one half. Templates
+    with fewer than `LEAST_LABELLED` labelled pages are allowed.
 
     Null urls and urls without `://` have an empty host and path and share one template.
-    Without any labelled page everything else is allowed. Repeated rows are judged alike.
+    Repeated rows are judged alike.
     """
     verdicts = F.create_map(*(F.lit(x) for rule in rules for x in rule)) if rules else F.create_map().cast("map<string,string>")
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -104,17 +106,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> Da
     )
     segments = F.filter(F.split("path", "/"), lambda x: x != "")
     shapes = _grow(shapes.withColumn("segments", segments))
-    total = shapes.agg(*_sums()).first()
-    general = shapes.groupBy("template").agg(F.sum("labelled").alias("wide_l"), F.sum("blocked").alias("wide_b"))
-    local = shapes.groupBy("host", "template").agg(*_sums())
-    base = total.blocked / total.labelled if total.labelled else 0.0
-    wide = (F.col("wide_b") + SMOOTHING * base) / (F.col("wide_l") + SMOOTHING)
-    purity = (F.col("blocked") + SMOOTHING * wide) / (F.col("labelled") + SMOOTHING)
-    judged = local.join(general, "template").select("host", "template", purity.alias("purity"))
+    purity = (F.col("blocked") + SMOOTHING / 2) / (F.col("labelled") + SMOOTHING)
+    bad = (F.col("labelled") >= LEAST_LABELLED) & (purity > 0.5)
+    judged = shapes.groupBy("host", "template").agg(*_sums()).select(
+        "host", "template", purity.alias("purity"), F.when(bad, "block").otherwise("allow").alias("learned")
+    )
     by_path = shapes.select("host", "path", "template").join(judged, ["host", "template"])
-    learned = F.when(F.col("purity") > 0.5, "block").otherwise("allow")
     return urls.join(by_path, ["host", "path"]).select(
-        "page_id", "host", "path", "rule", F.coalesce("decided", learned).alias("verdict"), "template", "purity"
+        "page_id", "host", "path", "rule", F.coalesce("decided", "learned").alias("verdict"), "template", "purity"
     )
 
 
