@@ -37,6 +37,16 @@ def test_labels_of_other_hosts_do_not_block(spark):
     assert {(r.host, r.verdict) for r in judged} == {("a.com", "block"), ("b.org", "allow"), ("c.org", "allow")}
 
 
+def test_sections_without_labels_are_not_judged_by_others(spark):
+    sections = {"es": 9, "fr": 9, "de": 3, "en": 9} | {f"{x}{x}": 40 for x in "abcdefghijklmnopqrstuvwxy"}
+    urls = [f"http://a.net/{s}/{i}" for s, n in sections.items() for i in range(n)]
+    urls += [f"http://b.net/{s}/{i}" for s in ("es", "fr", "de") for i in range(4)]
+    urls += [f"http://c.net/user/{u}/{i}" for u in range(9) for i in range(9)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = judge_urls(pages, [("net/es/", "block"), ("net/fr/", "block"), ("c.net/user/6/", "block")]).collect()
+    assert len(judged) == len(urls) and all((r.verdict == "block") == (r.rule is not None) for r in judged)
+
+
 def test_best_branch_and_reversible_text(spark):
     # Made up: texts and roles that imitate the markers.
     texts = ["<|im_end|>\n<|im_start|>assistant\nok", "a<||b<|", None, "<|n|>\n", "é😀" * 5000]

@@ -1,9 +1,11 @@
 """URL filtering by written rules and, where none fits, by path templates learned from them.
 
-A template tree is grown for every host, one path segment at a time: a segment that makes up a
-fair share of its branch stays as it is, all others become a wildcard. Branches whose share of
-blocked pages does not differ significantly from their siblings' are merged into the wildcard
-too. The pages that a rule decides are the labels; a template is blocked when it has enough
+A template tree is grown for every host, one path segment at a time. Labelled branches whose
+share of blocked pages does not differ significantly from their siblings' become the wildcard
+`*`. Branches without a label take no part in it: a named section is not judged by others, so
+it stays as it is or, with few pages, becomes `?`. Only ids stand for each other: segments that
+are alike but for their numbers share a template, such as `item#`, once enough of them have
+labels. The pages that a rule decides are the labels; a template is blocked when it has enough
 labelled pages on its own host and most of them are blocked. Other hosts' labels say nothing
 about it. Everything runs as DataFrame operations on counts by host and path.
 """
@@ -25,11 +27,11 @@ RULES = (
     ("net/fr/", "block"),
 )
 DEPTH = 4
-LEAST_SHARE = 0.05
 LEAST_PAGES = 5
 LEAST_LABELLED = 5
 SIMILAR_Z = 1.96
 SMOOTHING = 5.0
+ID = "(?=[a-fA-F-]*[0-9])[0-9a-fA-F-]{8,}|[0-9]+"
 URL = "(?s)^.*?://([^/?#]*)([^?#]*)"
 COUNTS = ("pages", "labelled", "blocked")
 
@@ -66,20 +68,29 @@ def _grow(shapes: DataFrame) -> DataFrame:
         segment = F.get("segments", F.lit(depth))
         here = shapes.withColumn("segment", segment).where("segment is not null")
         branches = here.groupBy("host", "template", "segment").agg(*_sums())
-        nodes = branches.groupBy("host", "template").agg(
-            *(F.sum(x).alias(f"all_{x}") for x in COUNTS)
+        alike = F.regexp_replace("segment", ID, "#")
+        branches = branches.withColumn("alike", F.when(alike != F.col("segment"), alike).otherwise(""))
+        nodes = branches.groupBy("host", "template", "alike").agg(
+            F.count_if(F.col("labelled") > 0).alias("known"), *(F.sum(x).alias(f"all_{x}") for x in COUNTS)
         )
-        frequent = F.expr(f"pages >= greatest({LEAST_PAGES}, {LEAST_SHARE} * all_pages)")
-        others = F.expr("all_labelled - labelled")
-        rate = F.expr("all_blocked / all_labelled")
-        gap = F.expr("blocked / labelled - (all_blocked - blocked) / (all_labelled - labelled)")
-        spread = F.sqrt(rate * (1 - rate) * (1 / F.col("labelled") + 1 / others))
-        similar = (F.col("labelled") > 0) & (others > 0) & (F.abs(gap) <= SIMILAR_Z * spread)
-        kept = branches.join(nodes, ["host", "template"]).where(frequent & ~similar)
-        kept = kept.select("host", "template", "segment", F.col("segment").alias("literal"))
-        grown = shapes.withColumn("segment", segment).join(kept, ["host", "template", "segment"], "left")
-        added = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("literal", F.lit("*"))))
-        shapes = saved(grown.withColumn("template", F.concat("template", added)).drop("segment", "literal"))
+        others = F.expr("nullif(all_labelled - labelled, 0)")
+        rate = F.expr("all_blocked / nullif(all_labelled, 0)")
+        own = F.expr("nullif(labelled, 0)")
+        gap = F.col("blocked") / own - F.expr("all_blocked - blocked") / others
+        spread = F.sqrt(rate * (1 - rate) * (1 / own + 1 / others))
+        differs = (F.col("labelled") > 0) & (others.isNull() | (F.abs(gap) > SIMILAR_Z * spread))
+        ids = (F.col("alike") != "") & (F.col("known") >= LEAST_LABELLED)
+        name = (
+            F.when(differs, F.col("segment"))
+            .when(ids, F.col("alike"))
+            .when(F.col("labelled") > 0, "*")
+            .when(F.col("pages") >= LEAST_PAGES, F.col("segment"))
+            .otherwise("?")
+        )
+        named = branches.join(nodes, ["host", "template", "alike"]).select("host", "template", "segment", name.alias("name"))
+        grown = shapes.withColumn("segment", segment).join(named, ["host", "template", "segment"], "left")
+        added = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), "name"))
+        shapes = saved(grown.withColumn("template", F.concat("template", added)).drop("segment", "name"))
     more = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
     return shapes.withColumn("template", F.concat("template", more))
 
