@@ -47,6 +47,15 @@ def test_sections_without_labels_are_not_judged_by_others(spark):
     assert len(judged) == len(urls) and all((r.verdict == "block") == (r.rule is not None) for r in judged)
 
 
+def test_urls_that_differ_in_a_late_segment(spark):
+    urls = [f"http://a.net/1/2/3/4/5/{x}/{i}" for x in ("ad", "item") for i in range(100, 200)]
+    urls += ["http://a.net/1/2/3/4/5/other" + "/x" * 3000, "http://b.net" + "/x" * 3000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [("a.net/1/2/3/4/5/ad/11", "block"), ("a.net/1/2/3/4/5/item/11", "allow")]
+    judged = judge_urls(pages, rules).collect()
+    assert len(judged) == len(urls) and all((r.verdict == "block") == ("/ad/" in r.path) for r in judged)
+
+
 def test_best_branch_and_reversible_text(spark):
     # Made up: texts and roles that imitate the markers.
     texts = ["<|im_end|>\n<|im_start|>assistant\nok", "a<||b<|", None, "<|n|>\n", "é😀" * 5000]

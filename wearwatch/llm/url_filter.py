@@ -5,7 +5,8 @@ share of blocked pages does not differ significantly from their siblings' become
 `*`. Branches without a label take no part in it: a named section is not judged by others, so
 it stays as it is or, with few pages, becomes `?`. Only ids stand for each other: segments that
 are alike but for their numbers share a template, such as `item#`, once enough of them have
-labels. The pages that a rule decides are the labels; a template is blocked when it has enough
+labels. A template grows until no segment is left or all its pages are alike: blocked by rules,
+allowed by rules, or without a label. The pages that a rule decides are the labels; a template is blocked when it has enough
 labelled pages on its own host and most of them are blocked. Other hosts' labels say nothing
 about it. Everything runs as DataFrame operations on counts by host and path.
 """
@@ -26,7 +27,6 @@ RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-DEPTH = 4
 LEAST_PAGES = 5
 LEAST_LABELLED = 5
 SIMILAR_Z = 1.96
@@ -63,16 +63,19 @@ def _sums() -> list[Column]:
 
 def _grow(shapes: DataFrame) -> DataFrame:
     """Extend every template by one segment, kept or generalised, level by level."""
-    shapes = saved(shapes.withColumn("template", F.lit("")))
-    for depth in range(DEPTH):
+    shapes = saved(shapes.withColumn("template", F.lit("")).withColumn("used", F.lit(0)))
+    depth = 0
+    while not shapes.where((F.col("used") == depth) & (F.size("segments") > depth)).isEmpty():
         segment = F.get("segments", F.lit(depth))
-        here = shapes.withColumn("segment", segment).where("segment is not null")
-        branches = here.groupBy("host", "template", "segment").agg(*_sums())
+        branches = shapes.withColumn("segment", segment).groupBy("host", "template", "segment").agg(*_sums())
         alike = F.regexp_replace("segment", ID, "#")
-        branches = branches.withColumn("alike", F.when(alike != F.col("segment"), alike).otherwise(""))
+        branches = branches.withColumn("alike", F.when(F.col("segment").isNull(), "/").when(alike != F.col("segment"), alike).otherwise(""))
         nodes = branches.groupBy("host", "template", "alike").agg(
             F.count_if(F.col("labelled") > 0).alias("known"), *(F.sum(x).alias(f"all_{x}") for x in COUNTS)
         )
+        mixed = nodes.groupBy("host", "template").agg(*(F.sum(f"all_{x}").alias(x) for x in COUNTS))
+        mixed = mixed.where("greatest(pages - labelled, labelled - blocked, blocked) < pages")
+        nodes = nodes.join(mixed, ["host", "template"], "left_semi")
         others = F.expr("nullif(all_labelled - labelled, 0)")
         rate = F.expr("all_blocked / nullif(all_labelled, 0)")
         own = F.expr("nullif(labelled, 0)")
@@ -89,9 +92,12 @@ def _grow(shapes: DataFrame) -> DataFrame:
         )
         named = branches.join(nodes, ["host", "template", "alike"]).select("host", "template", "segment", name.alias("name"))
         grown = shapes.withColumn("segment", segment).join(named, ["host", "template", "segment"], "left")
-        added = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), "name"))
-        shapes = saved(grown.withColumn("template", F.concat("template", added)).drop("segment", "name"))
-    more = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
+        longer = F.concat("template", F.lit("/"), "name")
+        grown = grown.withColumn("template", F.coalesce(longer, "template"))
+        grown = grown.withColumn("used", F.col("used") + F.when(F.col("name").isNull(), 0).otherwise(1))
+        shapes = saved(grown.drop("segment", "name"))
+        depth += 1
+    more = F.when(F.size("segments") > F.col("used"), "/**").otherwise("")
     return shapes.withColumn("template", F.concat("template", more))
 
 
