@@ -84,6 +84,17 @@ def test_languages_and_toxicity_on_unseen_texts(spark):
     assert scores[0] > 0.5 > scores[1] and all(0 <= s <= 1 for s in scores)
 
 
+def test_rare_languages_are_learned_beside_repeated_texts(spark):
+    rng = random.Random(3)
+    words = {"aa": ["kala", "mira", "tova"], "bb": ["zug", "wurz", "krax"], "cc": ["pim", "lop", "quy"]}
+    rows = [("aa", " ".join(rng.choices(words["aa"], k=12))) for _ in range(3000)]
+    rows += [("bb", " ".join(rng.choices(words["bb"], k=12)))] * 3000
+    rows += [("cc", " ".join(rng.choices(words["cc"], k=12))) for _ in range(3)]
+    model = fit_language_model(spark.createDataFrame(rows, "lang string, text string"), sample_rows=60)
+    fresh = spark.createDataFrame([("aa", "tova kala mira kala"), ("bb", "krax zug wurz"), ("cc", "quy pim lop pim")], "want string, text string")
+    assert [r.lang_pred for r in predict_language(fresh, model).orderBy("want").collect()] == ["aa", "bb", "cc"]
+
+
 def test_shortages_go_to_siblings_first():
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
     assert leaf_budgets(tokens, {}, 400, 1) == {("a", "x"): 10, ("a", "y"): 190, ("b", "z"): 200}

@@ -5,8 +5,9 @@ over hashed byte n-grams, predicts that bit for a text; decoding picks the codew
 smallest loss, where bits that were predicted better in training weigh more. A text whose two
 best codewords lie close together is flagged as ambiguous.
 
-The classifiers are fitted on at most `SAMPLE_ROWS` labelled texts, chosen by a hash. All
-n-grams of a whole text count, in training and in prediction.
+The classifiers are fitted on at most `SAMPLE_ROWS` different labelled texts, chosen by a
+hash; the languages take turns, so rare ones are learned too. All n-grams of a whole text count,
+in training and in prediction.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm import words as w
+from wearwatch.llm.label_sample import sample_texts
 
 UNKNOWN = "und"
 SAMPLE_ROWS = 2000
@@ -87,8 +89,7 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on at most `sample_rows` rows of (text, lang); null texts and languages are left out."""
-    known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sample = known.orderBy(F.xxhash64("text", F.lit(9)), "lang").limit(sample_rows)
+    sample = sample_texts(labelled, "lang", sample_rows, seed=9)
     rows = sample.mapInArrow(_sample_features, "lang string, x binary").toPandas().sort_values(["lang", "x"])
     languages = sorted(rows["lang"].unique())
     codes = codewords(len(languages)).astype(np.float32)

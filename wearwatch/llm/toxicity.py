@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm import words as w
+from wearwatch.llm.label_sample import sample_texts
 from wearwatch.llm.language_id import fold
 
 TOXIC_ROWS = 600
@@ -242,10 +243,9 @@ def _calibrate(logit: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def fit_toxicity_model(
     labelled: DataFrame, toxic_rows: int = TOXIC_ROWS, clean_rows: int = CLEAN_ROWS
 ) -> ToxicityModel:
-    """Fit on at most `toxic_rows` and `clean_rows` rows of (text, toxic), chosen by a hash."""
-    known = labelled.where("text is not null and toxic is not null").select("text", "toxic")
-    order = F.xxhash64("text", F.lit(23))
-    sample = [known.where(f"toxic = {v}").orderBy(order).limit(n) for v, n in ((1, toxic_rows), (0, clean_rows))]
+    """Fit on at most `toxic_rows` and `clean_rows` different texts of (text, toxic), chosen by a hash."""
+    sizes = ((1, toxic_rows), (0, clean_rows))
+    sample = [sample_texts(labelled.where(f"toxic = {v}"), "toxic", n, seed=23) for v, n in sizes]
     rows = sample[0].union(sample[1]).toArrow().combine_chunks()
     toxic = rows.column("toxic").to_numpy().astype(bool)
     text = rows.column("text").combine_chunks() if len(rows) else pa.array([], pa.string())
