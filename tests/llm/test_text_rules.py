@@ -52,6 +52,15 @@ def test_items_are_found_inside_long_documents(spark):
     assert find_benchmark_items(table, items.limit(0)).collect() == []
 
 
+def test_items_of_few_words_are_found_inside_longer_texts(spark):
+    texts = ["a b c Red blue d e f", "red", "x red", "red green blue one two", "blue red green", "a b c d e f one two three four"]
+    items = spark.createDataFrame([(1, "red blue"), (2, "RED"), (3, "one two three four")], "item_id long, text string")
+    table = docs(spark, texts)
+    found = sorted((r.doc_id, r.item_id, r.n_shared, r.n_shingles) for r in find_benchmark_items(table, items).collect())
+    assert found == [(0, 1, 1, 1), (0, 2, 1, 1), (1, 2, 1, 1), (2, 2, 1, 1), (3, 2, 1, 1), (4, 2, 1, 1), (5, 3, 1, 1)]
+    assert drop_contaminated(table, items.where("item_id = 1")).count() == 5
+
+
 def test_secret_spans_equal_plain_search(spark):
     # Made-up credentials and tokens.
     texts = ODD + ["😀 Password = 'abcdefghijkl' token: short secret=0123456789abcdef0123", "AKIA" + "Q7" * 8 + " AKIASHORT",

@@ -1,7 +1,7 @@
 """Search for benchmark items inside documents.
 
 A document holds an item when it contains at least `PERCENT` per cent of the item's shingles
-(runs of five words, A-Z folded). A short item and a long document have a tiny Jaccard
+(runs of five words, A-Z folded; an item of fewer words is one run of its own length). A short item and a long document have a tiny Jaccard
 similarity, so the search asks for containment: items are grouped by shingle count, and each
 size group keeps the number of smallest shingle hashes (a min-hash sketch) that any document
 with the required share must meet at least once. Sketch hits are verified by counting the
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm import words as w
-from wearwatch.llm.ngram_join import shingle_sets
+from wearwatch.llm.ngram_join import SHINGLE
 
 PERCENT = 80
 BLOCK_SHINGLES = 1_000_000
@@ -33,17 +33,35 @@ FILTER_BITS = 20
 
 @dataclass
 class ItemBlock:
-    """Items with their shingles (`code` from `first[i]` to `first[i + 1]`) and sketch hashes."""
+    """Items with their shingles (`code` from `first[i]` to `first[i + 1]`) and sketch hashes.
+
+    `sizes` are the lengths in words that the shingles have.
+    """
 
     item_id: np.ndarray
     code: np.ndarray
     first: np.ndarray
     key: np.ndarray
     key_item: np.ndarray
+    sizes: list[int]
+
+
+def _runs(words: w.Words, sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text index, hash and length of every distinct run of so many words, ordered by text."""
+    found = [w.windows(words, size) for size in sizes]
+    row = np.concatenate([words.doc[at] for at, _ in found])
+    code = np.concatenate([code for _, code in found])
+    size = np.repeat(sizes, [len(at) for at, _ in found])
+    _, keep = np.unique(w.in_text(row, code), return_index=True)
+    keep = keep[np.argsort(row[keep], kind="stable")]
+    return row[keep], code[keep], size[keep]
 
 
 def _block(ids: list[int], texts: list[str]) -> ItemBlock:
-    row, code = shingle_sets(pa.array(texts, pa.string()))
+    words = w.find_words(pa.array(texts, pa.string()), lower=True)
+    row, code, size = _runs(words, list(range(1, SHINGLE + 1)))
+    own = size == np.minimum(words.counts, SHINGLE)[row]
+    row, code, sizes = row[own], code[own], np.unique(size[own]).tolist() or [SHINGLE]
     order = np.lexsort((code, row))
     row, code = row[order], code[order]
     counts = np.bincount(row, minlength=len(ids))
@@ -51,7 +69,7 @@ def _block(ids: list[int], texts: list[str]) -> ItemBlock:
     sketch_size = counts - (PERCENT * counts + 99) // 100 + 1
     keep = np.arange(len(code)) - first[row] < sketch_size[row]
     by_key = np.argsort(code[keep], kind="stable")
-    return ItemBlock(np.array(ids, np.int64), code, first, code[keep][by_key], row[keep][by_key])
+    return ItemBlock(np.array(ids, np.int64), code, first, code[keep][by_key], row[keep][by_key], sizes)
 
 
 def _item_blocks(items: DataFrame) -> Iterator[ItemBlock]:
@@ -71,7 +89,7 @@ def _item_blocks(items: DataFrame) -> Iterator[ItemBlock]:
 
 def _contained(block: ItemBlock, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text index, item index and number of shared shingles of every item found."""
-    row, code = shingle_sets(column)
+    row, code, _ = _runs(w.find_words(column, lower=True), block.sizes)
     probe = np.zeros(1 << FILTER_BITS, dtype=bool)
     shift = np.uint64(64 - FILTER_BITS)
     probe[block.key >> shift] = True
@@ -121,8 +139,8 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold an item: doc_id, item_id, n_shared and n_shingles of the item.
 
     Takes doc_id and text, and item_id and text; other columns are ignored. Null, empty and
-    white-space texts hold nothing and are never found. An item of fewer than five words is one
-    shingle, which only a text of the same words has. Rows without doc_id are reported with a
+    white-space texts hold nothing and are never found. An item of fewer than five words is found
+    wherever its words follow each other, so a single common word is found in many texts. Rows without doc_id are reported with a
     null doc_id; repeated rows are reported once each.
     """
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
