@@ -2,9 +2,8 @@
 
 A document holds an item when it contains at least `PERCENT` per cent of the item's shingles
 (runs of five words, A-Z folded; an item of fewer words is one run of its own length). A short item and a long document have a tiny Jaccard
-similarity, so the search asks for containment: items are grouped by shingle count, and each
-size group keeps the number of smallest shingle hashes (a min-hash sketch) that any document
-with the required share must meet at least once. Sketch hits are verified by counting the
+similarity, so the search asks for containment: each item keeps so many of its smallest shingle
+hashes that any document with the required share must meet one of them. Hits are verified by counting the
 item's exact shingles in the document.
 
 Items go to the tasks in blocks of at most `BLOCK_SHINGLES` shingles, so memory stays bounded
