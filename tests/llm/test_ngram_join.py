@@ -3,6 +3,8 @@
 import random
 import re
 
+from wearwatch.llm import ngram_join
+from wearwatch.llm.components import connected_components
 from wearwatch.llm.ngram_join import near_duplicate_components
 
 
@@ -65,3 +67,28 @@ def test_empty_table_missing_ids_and_other_columns(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in result if r.n_shingles) == [
         (0, 2, 7), (7, 2, 7), (7, 2, 7)]
     assert [r.component_id for r in result if not r.n_shingles] == [None]
+
+
+def test_links_grow_with_the_members_of_a_group(spark, monkeypatch):
+    counts = []
+
+    def counted(links):
+        counts.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(ngram_join, "connected_components", counted)
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 20_000)
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    for size in (300, 1200):
+        rows = []
+        for i in range(size):
+            text = list(base)
+            for at in rng.sample(range(120), 2):
+                text[at] = f"other{rng.random()}"
+            rows.append((i, " ".join(text)))
+        result = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+        found = {r.doc_id: r.component_id for r in result.collect()}
+        if size == 300:
+            assert found == {i: label for i, (_, label) in all_pairs(rows).items()}
+        assert counts[-1] < 4 * size

@@ -12,10 +12,12 @@ shingle sets. Only links that join separate components matter, so pairs are trie
 1. each class with the smallest class that it meets in any tile;
 2. in tiles that still hold separate components, each class with one member of the tile;
 3. in tiles that are still split, all pairs of separate components whose sizes fit. Tiles are
-   cut into size bands there, and hashed bitmaps bound the overlap from above, so few pairs
-   of unlike texts reach the exact comparison.
+   cut into size bands there, and large bands into blocks that meet in pairs. Hashed bitmaps
+   bound the overlap from above, so few pairs of unlike texts reach the exact comparison of
+   sorted shingles. Each link found joins two components at once, and their other pairs are
+   skipped.
 
-A group of copies or near copies of any size thus costs a few comparisons for each member.
+A block thus returns fewer links than it has members, however many of its pairs are alike.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ TILES = 28
 BAND = 1.01 * 100 / PERCENT
 BITS = 4096
 BLOCK = 128
+BLOCK_SHINGLES = 1 << 19
 SKETCH = "doc_id bigint, text_key bigint, n_shingles bigint, class bigint, tiles array<bigint>"
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, ROWS * TILES, dtype=np.uint64) | np.uint64(1)
@@ -112,53 +115,67 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked))
 
 
-def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size and hashed bitmap of each class."""
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted shingle hashes of each class."""
     for batch in w.slices(batches):
         row, code = shingle_sets(batch.column("text"))
-        bits = np.zeros((batch.num_rows, BITS), dtype=bool)
-        bits[row, (code % np.uint64(BITS)).astype(int)] = True
-        packed = np.packbits(bits, axis=1)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("class"),
-                pa.array(np.bincount(row, minlength=batch.num_rows).astype(np.int64)),
-                pa.array([x.tobytes() for x in packed], pa.binary()),
-            ],
-            names=["class", "size", "bits"],
-        )
+        code = code[np.lexsort((code, row))].view(np.int64)
+        bounds = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+        codes = pa.ListArray.from_arrays(pa.array(bounds), pa.array(code))
+        yield pa.RecordBatch.from_arrays([batch.column("class"), codes], names=["class", "codes"])
 
 
-def _tile_pairs(rows: pa.Table) -> pa.Table:
-    """Pairs of separate components in one tile whose sizes and bitmaps allow a link.
+def _block_links(key: np.ndarray, label: np.ndarray, home: np.ndarray, side: np.ndarray, codes: list) -> list:
+    """Links that join two components in one pair of blocks.
 
+    `side` tells the two blocks apart; within one block all are on side 2 and meet each other.
     A class stands in its own size band, its home, and in the next. Two classes of one band meet
     in both, so a pair counts only where one of them is at home.
     """
-    rows = rows.sort_by([(x, "ascending") for x in ("tile", "band", "label", "class")])
-    tile, band, label, key, size, home = (
-        rows.column(x).to_numpy() for x in ("tile", "band", "label", "class", "size", "home")
-    )
-    bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(key), -1)
-    bounds = np.flatnonzero(np.r_[True, (tile[1:] != tile[:-1]) | (band[1:] != band[:-1]), True])
-    found = [np.empty((2, 0), np.int64)]
+    size = np.array([len(x) for x in codes])
+    bits = np.zeros((len(key), BITS), dtype=bool)
+    for i, code in enumerate(codes):
+        bits[i, code.view(np.uint64) % np.uint64(BITS)] = True
+    bits = np.packbits(bits, axis=1).view(np.uint64)
+    found = []
+    for i in range(0, len(key), BLOCK):
+        for j in range(i, len(key), BLOCK):
+            x, y = slice(i, i + BLOCK), slice(j, j + BLOCK)
+            small = np.minimum(size[x][:, None], size[y])
+            large = np.maximum(size[x][:, None], size[y])
+            wanted = (label[x][:, None] != label[y]) & (home[x][:, None] | home[y])
+            wanted &= (side[x][:, None] != side[y]) | (side[y] == 2)
+            a, b = np.nonzero(wanted & (100 * small >= PERCENT * large))
+            a, b = a + i, b + j
+            only_a = np.bitwise_count(bits[a] & ~bits[b]).sum(axis=1, dtype=np.int64)
+            only_b = np.bitwise_count(bits[b] & ~bits[a]).sum(axis=1, dtype=np.int64)
+            overlap = np.minimum(size[a] - only_a, size[b] - only_b)
+            near = 100 * overlap >= PERCENT * (size[a] + size[b] - overlap)
+            for a, b in zip(a[near].tolist(), b[near].tolist()):
+                if label[a] != label[b]:
+                    common = len(np.intersect1d(codes[a], codes[b], assume_unique=True))
+                    if 100 * common >= PERCENT * (size[a] + size[b] - common):
+                        found.append((key[a], key[b]))
+                        label[label == label[b]] = label[a]
+    return found
+
+
+def _tile_links(rows: pa.Table) -> pa.Table:
+    """Links between separate components in every pair of blocks that this task holds."""
+    group = ("tile", "band", "low", "high")
+    rows = rows.sort_by([(x, "ascending") for x in (*group, "label", "class")])
+    change = np.zeros(max(0, len(rows) - 1), dtype=bool)
+    for name in group:
+        change |= np.diff(rows.column(name).to_numpy()) != 0
+    key, label, home, side = (rows.column(x).to_numpy().copy() for x in ("class", "label", "home", "side"))
+    column = rows.column("codes").combine_chunks()
+    codes = np.split(column.flatten().to_numpy(), column.offsets.to_numpy()[1:-1] - column.offsets[0].as_py())
+    bounds = np.r_[0, np.flatnonzero(change) + 1, len(rows)]
+    found = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
-        if label[lo] == label[hi - 1]:
-            continue
-        for i in range(lo, hi, BLOCK):
-            for j in range(i, hi, BLOCK):
-                x, y = slice(i, min(i + BLOCK, hi)), slice(j, min(j + BLOCK, hi))
-                small = np.minimum(size[x][:, None], size[y])
-                large = np.maximum(size[x][:, None], size[y])
-                wanted = (label[x][:, None] < label[y]) & (home[x][:, None] | home[y])
-                x, y = np.nonzero(wanted & (100 * small >= PERCENT * large))
-                x, y = x + i, y + j
-                only_x = np.bitwise_count(bits[x] & ~bits[y]).sum(axis=1, dtype=np.int64)
-                only_y = np.bitwise_count(bits[y] & ~bits[x]).sum(axis=1, dtype=np.int64)
-                overlap = np.minimum(size[x] - only_x, size[y] - only_y)
-                near = 100 * overlap >= PERCENT * (size[x] + size[y] - overlap)
-                found.append(key[np.array([x[near], y[near]])])
-    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        if label[lo] != label[hi - 1]:
+            found += _block_links(*(x[lo:hi] for x in (key, label, home, side, codes)))
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 
 
@@ -176,6 +193,29 @@ def _labelled(tiles: DataFrame, links: DataFrame) -> DataFrame:
     return saved(named.join(split.where("low != high").select("tile"), "tile"))
 
 
+def _blocks(split: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Members of split tiles by size band and pair of blocks (low, high), for bands with several components.
+
+    A block holds about `BLOCK_SHINGLES` shingles or one longer text, so a tile of any size
+    becomes many small comparisons.
+    """
+    band = F.floor(F.log(BAND, F.col("n_shingles")))
+    members = split.join(sizes, "class").withColumn("home", F.explode(F.array(F.lit(True), F.lit(False))))
+    members = members.withColumn("band", F.when(F.col("home"), band).otherwise(band + 1))
+    bands = members.groupBy("tile", "band").agg(
+        F.min("label").alias("one"),
+        F.max("label").alias("other"),
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
+    )
+    members = members.join(bands.where("one != other").select("tile", "band", "blocks"), ["tile", "band"])
+    own = F.pmod(F.xxhash64("class", "tile"), F.col("blocks"))
+    met = members.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    side = F.when(F.col("own") == F.col("met"), 2).when(F.col("own") < F.col("met"), 0).otherwise(1)
+    columns = ["tile", "band", "class", "label", "home"]
+    ends = [F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high")]
+    return saved(met.select(*columns, *ends, side.alias("side")))
+
+
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of `PERCENT` per cent or more.
 
@@ -211,20 +251,14 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     )
     links = links.union(_exact_links(second, texts))
     split = _labelled(split.select("tile", "class"), links)
-    sizes = texts.join(split.select("class").distinct(), "class").mapInArrow(
-        _bitmaps, "class bigint, size bigint, bits binary"
-    )
+    third = _blocks(split, sketches.select("class", "n_shingles").distinct())
+    wanted = texts.join(third.select("class").distinct(), "class")
+    codes = saved(wanted.mapInArrow(_codes, "class bigint, codes array<bigint>"))
     buckets = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    band = F.floor(F.log(BAND, F.col("size")))
-    third = (
-        split.join(sizes, "class")
-        .withColumn("home", F.explode(F.array(F.lit(True), F.lit(False))))
-        .withColumn("band", F.when(F.col("home"), band).otherwise(band + 1))
-        .withColumn("bucket", F.pmod(F.xxhash64("tile", "band"), F.lit(buckets)))
-        .groupBy("bucket")
-        .applyInArrow(_tile_pairs, "a bigint, b bigint")
+    third = third.join(codes, "class").withColumn(
+        "bucket", F.pmod(F.xxhash64("tile", "band", "low", "high"), F.lit(buckets))
     )
-    links = links.union(_exact_links(third, texts))
+    links = links.union(saved(third.groupBy("bucket").applyInArrow(_tile_links, "a bigint, b bigint").distinct()))
 
     labels = connected_components(links).withColumnRenamed("id", "class")
     lowest = sketches.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("low"))
