@@ -6,7 +6,7 @@ columns; the last one adds the epoch in which a document is read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.llm.decontamination import drop_contaminated
@@ -17,14 +17,24 @@ from wearwatch.llm.secret_scan import find_secrets, redact
 from wearwatch.llm.source_mixing import mix_sources, with_domain
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The texts, with each whole document in a struct that no operator's new columns can touch."""
+    return docs.select(F.struct(*docs.columns).alias("document"), "text")
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of `docs` again, some of them replaced."""
+    return rows.select(*(changed.get(x, F.col(f"document.`{x}`")).alias(x) for x in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter or with a language that stays in doubt.
 
     The predicted language takes the place of the stored one.
     """
-    judged = predict_language(docs, fit_language_model(docs))
+    judged = predict_language(_packed(docs), fit_language_model(docs))
     kept = judged.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous"))
-    return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return _unpacked(kept, docs, lang=F.col("lang_pred"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,8 +54,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets inside the texts; every document stays."""
-    clean = redact(find_secrets(docs))
-    return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    clean = redact(find_secrets(_packed(docs)))
+    return _unpacked(clean, docs, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

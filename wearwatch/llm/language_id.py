@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wearwatch.llm import words as w
 from wearwatch.llm.label_sample import sample_texts
@@ -51,7 +52,7 @@ def codewords(n_languages: int, seed: int = 3) -> np.ndarray:
     codes of 10 * log2(n) bits.
     """
     if n_languages <= 5:
-        splits = np.arange(1, max(2, 1 << (n_languages - 1)))
+        splits = np.arange(1, max(2, 1 << n_languages >> 1))
         return np.where(splits >> np.arange(n_languages)[:, None] & 1, 1, -1)
     rng = np.random.default_rng(seed)
     size = int(np.ceil(10 * np.log2(n_languages)))
@@ -149,8 +150,10 @@ def predict_language(texts: DataFrame, model: LanguageModel) -> DataFrame:
     Columns of these names in the input are replaced.
     """
     rest = texts.drop("lang_pred", "score", "ambiguous")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
-    return rest.mapInArrow(_predict(model), f"{columns}, lang_pred string, score double, ambiguous boolean")
+    schema = StructType([*rest.schema])
+    for name, kind in (("lang_pred", "string"), ("score", "double"), ("ambiguous", "boolean")):
+        schema.add(name, kind)
+    return rest.mapInArrow(_predict(model), schema)
 
 
 def fold(key: Column, folds: int) -> Column:

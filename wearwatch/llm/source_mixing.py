@@ -143,17 +143,18 @@ def mix_sources(
     counted = saved(rows.mapInArrow(_count_words, f"doc_id bigint, {columns}, n_tokens bigint"))
     plan = _plan(counted, levels, weights, budget_share, max_epochs)
     keys = {x: f"mix_{i}" for i, x in enumerate(levels)}
-    plan = plan.select(*(F.col(x).alias(k) for x, k in keys.items()), F.col("whole").alias("mix_whole"), F.col("end").alias("mix_end"))
-    same = [named[x] == F.col(k) for x, k in keys.items()]
-    kept = documents.drop("epoch").join(plan, same)
-    partly = F.coalesce(_place(F.col("mix_whole")) <= F.col("mix_end"), F.lit(False))
-    times = F.col("mix_whole") + partly.cast("int")
+    plan = plan.select(*(F.col(x).alias(k) for x, k in keys.items()), "whole", "end")
+    # The documents' own columns stay inside a struct, where no name can clash with the plan's.
+    packed = F.struct(*(x for x in documents.columns if x != "epoch")).alias("document")
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    kept = documents.select(packed, doc_id, *(named[x].alias(k) for x, k in keys.items())).join(plan, list(keys.values()))
+    times = F.col("whole") + F.coalesce(_place(F.col("whole")) <= F.col("end"), F.lit(False)).cast("int")
     kept = kept.where(times > 0).withColumn("epoch", F.explode(F.sequence(F.lit(1), times)))
-    return kept.drop(*keys.values(), "mix_whole", "mix_end")
+    return kept.select("document.*", "epoch")
 
 
 def with_domain(documents: DataFrame) -> DataFrame:
-    """Add a `domain`: `table` for texts with cells parted by bars, else `prose`."""
+    """Add a `domain`, in place of an earlier one: `table` for texts with cells parted by bars, else `prose`."""
     cells = F.coalesce(F.col("text").contains(" | "), F.lit(False))
     return documents.withColumn("domain", F.when(cells, "table").otherwise("prose"))
 

@@ -241,11 +241,17 @@ def _calibrate(logit: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, toxic_rows: int = TOXIC_ROWS, clean_rows: int = CLEAN_ROWS
+    texts: DataFrame, labels: DataFrame | None = None, toxic_rows: int = TOXIC_ROWS, clean_rows: int = CLEAN_ROWS
 ) -> ToxicityModel:
-    """Fit on at most `toxic_rows` and `clean_rows` different texts of (text, toxic), chosen by a hash."""
-    sizes = ((1, toxic_rows), (0, clean_rows))
-    sample = [sample_texts(labelled.where(f"toxic = {v}"), "toxic", n, seed=23) for v, n in sizes]
+    """Fit on at most `toxic_rows` and `clean_rows` different texts, chosen by a hash.
+
+    Takes rows of (text, toxic), or rows of (doc_id, text) with `labels` of (doc_id, toxic).
+    """
+    sample = []
+    for value, most in ((1, toxic_rows), (0, clean_rows)):
+        rated = texts.where(f"toxic = {value}") if labels is None else texts
+        wanted = None if labels is None else labels.where(f"toxic = {value}")
+        sample.append(sample_texts(rated, "toxic", most, 23, wanted))
     rows = sample[0].union(sample[1]).toArrow().combine_chunks()
     toxic = rows.column("toxic").to_numpy().astype(bool)
     text = rows.column("text").combine_chunks() if len(rows) else pa.array([], pa.string())
@@ -291,6 +297,6 @@ def document_toxicity(spark, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity_model(docs.where(~held_out).select("doc_id", "text"), labels)
     scored = score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.drop("text").withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
