@@ -76,9 +76,11 @@ def test_importance_sums_to_one(fitted):
     assert all(v >= 0 for _, v, _ in imp)
 
 
-def test_grid_ranks(parsed):
-    grid = dataclasses.replace(config.RECIPES["tuned"], trees=(4, 8), depths=(2, 3), rates=(0.2,))
-    table, best = T.grid_search(parsed, grid, parallelism=4)
+GRID = dataclasses.replace(config.RECIPES["tuned"], trees=(4, 8), depths=(2, 3), rates=(0.2,))
+
+
+def test_grid_ranks(parsed, tmp_path):
+    table, best = T.grid_search(parsed, GRID, str(tmp_path / "folds"))
     assert len(table) == 4 and sum(r["is_best"] for r in table) == 1
     assert [r["rank"] for r in table] == [1, 2, 3, 4]
     errs = [r["mean_rmse"] for r in table]
@@ -87,6 +89,32 @@ def test_grid_ranks(parsed):
     assert (best.params["trees"], best.params["depth"]) == (top["n_trees"], top["max_depth"])
 
 
+def test_a_stopped_search_goes_on(spark, parsed, tmp_path, monkeypatch):
+    path, data = str(tmp_path / "folds"), T.prepare(parsed, GRID)
+    whole = T.search_settings(data, GRID, str(tmp_path / "other"))
+    T.fold_errors(data, GRID, [(2, 0.2, 0), (2, 0.2, 1)]).write.parquet(path)
+    asked = []
+    monkeypatch.setattr(T, "fold_errors", lambda d, r, settings, run=T.fold_errors: (
+        asked.extend(settings) or run(d, r, settings)))
+    resumed = T.search_settings(data, GRID, path)
+    assert asked == [(2, 0.2, 2), (3, 0.2, 0), (3, 0.2, 1), (3, 0.2, 2)]
+    assert [r["mean_rmse"] for r in resumed] == pytest.approx([r["mean_rmse"] for r in whole])
+    assert T.search_settings(data, GRID, path) == resumed and len(asked) == 4
+
+
+def test_search_errors_are_close_to_a_distributed_fit(parsed):
+    one = dataclasses.replace(GRID, trees=(15,))
+    errors = T.fold_errors(T.prepare(parsed, one), one, [(3, 0.2, f) for f in range(3)]).toPandas()
+    plain = dataclasses.replace(SMALL, subsample=1.0, colsample=1.0)
+    fit = T.fit_recipe(parsed, plain, trees=15, depth=3, rate=0.2)
+    assert errors["rmse"].mean() == pytest.approx(fit.metrics["rmse"], rel=0.15)
+
+
+def test_more_rows_use_more_tasks(parsed):
+    small = T.fit_recipe(parsed, dataclasses.replace(SMALL, trees=(1,), task_rows=500))
+    assert small.cached.rdd.getNumPartitions() == -(-parsed.count() // 500)
+
+
 def test_split_share_and_unit_holdout(spark, sf01):
     rows = TD.parsed(spark, sf01)
     share = rows.select((FE.split_column(0.2, 42) == "test").cast("int").alias("t")).agg(

@@ -13,9 +13,10 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -27,6 +28,8 @@ from wearwatch import config
 from wearwatch.operators import features as FE
 from wearwatch.operators import labels as L
 from wearwatch.operators import profile as P
+from wearwatch.operators.boosting import staged_errors
+from wearwatch.session import path_exists
 
 FEATURES = "features"
 PREDICTION = "prediction"
@@ -137,16 +140,17 @@ class FitResult:
             self.cached.unpersist()
 
 
-FIT_PARTITIONS = 4
+MIN_FIT_PARTITIONS = 4
 
 
-def _persist(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Persist training rows in a layout that depends on the rows alone.
+def _persist(df: DataFrame, task_rows: int) -> DataFrame:
+    """Persist training rows in a layout that depends on the rows and the recipe alone.
 
     Tree fitting draws its row samples by partition and position, so rows are spread by
-    ``line_id`` and sorted by it: the same rows and ``partitions`` give the same model however
-    the input was cut. Raise ``partitions`` with the data; small data fits faster with few.
+    ``line_id`` and sorted by it: the same rows and ``task_rows`` give the same model however
+    the input was cut and however large the cluster is, and more rows use more tasks.
     """
+    partitions = max(MIN_FIT_PARTITIONS, math.ceil(df.count() / task_rows))
     out = df.repartition(partitions, "line_id").sortWithinPartitions("line_id")
     out = out.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
@@ -159,7 +163,7 @@ def fit_recipe(parsed: DataFrame, recipe: config.Recipe, by: str = "row",
     """Fit one parameter combination of a recipe on its training rows and evaluate the
     unclamped predictions on the test rows."""
     data = prepare(parsed, recipe, by)
-    rows = _persist(data.rows)
+    rows = _persist(data.rows, recipe.task_rows)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     params = dict(trees=trees or recipe.trees[0], depth=depth or recipe.depths[0],
                   rate=rate or recipe.rates[0])
@@ -209,61 +213,75 @@ def feature_importance(res: FitResult) -> list[tuple[str, float, int]]:
                             res.model.stages[-1].featureImportances.toArray().tolist())
 
 
-def grid_search(parsed: DataFrame, recipe: config.Recipe, parallelism: int | None = None,
-                fold_seed: int = 7) -> tuple[list[dict], FitResult]:
-    """k-fold cross-validation over trees x depth x rate on the training rows.
+SEARCH_COLUMNS = "max_depth BIGINT, learning_rate DOUBLE, fold BIGINT, n_trees BIGINT, rmse DOUBLE"
 
-    For every (depth, rate) and fold one model with the largest tree count is fitted; the
-    errors of the smaller counts are read from ``evaluateEachIteration``, which equals
-    fitting those counts separately because boosting adds trees one by one. Fits run
-    ``parallelism`` at a time (default: twice the default parallelism) as concurrent
-    Spark jobs, whose many small stages would otherwise leave cores idle. The winner
-    (lowest mean RMSE;
-    ties by fewer trees, smaller depth, smaller rate) is refitted on all training rows.
+
+def fold_errors(data: PreparedData, recipe: config.Recipe,
+                settings: Sequence[tuple[int, float, int]], fold_seed: int = 7) -> DataFrame:
+    """Held-out RMSE of each (depth, rate, fold) in ``settings`` for every tree count.
+
+    Each setting is one task over the same training rows: all of them, or where there are more
+    than ``recipe.search_rows``, about that many chosen by a hash of ``line_id``. One fit with the
+    largest tree count gives the errors of the smaller counts too, as trees are added one by one.
     """
-    data = prepare(parsed, recipe)
-    rows = _persist(data.rows.withColumn("fold", FE.fold_column(recipe.folds, fold_seed)))
-    train = rows.filter(F.col("split") == "train")
-    max_trees = max(recipe.trees)
-    prep_stage = pipeline(data, 1, 1, 0.1, 1.0, 1.0, recipe.seed)
-    featurize = PipelineModel(stages=[prep_stage.getStages()[0], prep_stage.getStages()[1]])
-    feats = _persist(featurize.transform(train).select("line_id", "fold", FEATURES, "label"))
-
-    def run(task):
-        depth, rate, fold = task
-        fit_df = feats.filter(F.col("fold") != fold)
-        val_df = feats.filter(F.col("fold") == fold)
-        model = gbt(max_trees, depth, rate, recipe.subsample, recipe.colsample,
-                    recipe.seed).fit(fit_df)
-        mse = model.evaluateEachIteration(val_df, "squared")
-        return depth, rate, fold, {t: math.sqrt(mse[t - 1]) for t in recipe.trees}
-
-    # Deepest trees take longest: start them first so the concurrent rounds balance.
-    tasks = [(d, r, f) for d in sorted(recipe.depths, reverse=True) for r in recipe.rates
-             for f in range(recipe.folds)]
-    if parallelism is None:
-        parallelism = 2 * train.sparkSession.sparkContext.defaultParallelism
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        results = list(pool.map(run, tasks))
-    feats.unpersist()
-    table = []
-    for t in recipe.trees:
-        for d in recipe.depths:
-            for r in recipe.rates:
-                errs = [res[t] for (dd, rr, _, res) in results if dd == d and rr == r]
-                table.append({"n_trees": t, "max_depth": d, "learning_rate": r,
-                              "mean_rmse": sum(errs) / len(errs)})
-    table.sort(key=lambda x: (x["mean_rmse"], x["n_trees"], x["max_depth"], x["learning_rate"]))
-    for i, row in enumerate(table):
-        row["rank"] = i + 1
-        row["is_best"] = i == 0
+    train = data.rows.filter(F.col("split") == "train")
+    share = min(1.0, recipe.search_rows / max(1, train.count()))
+    chosen = F.pmod(F.xxhash64("line_id", F.lit(fold_seed)), F.lit(1 << 30)) < int(share * (1 << 30))
+    names = [f"f_{i}" for i in range(len(data.feature_names))]
+    rows = feature_stage(data).transform(
+        train.filter(chosen).withColumn("held_out", FE.fold_column(recipe.folds, fold_seed)))
+    setting = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.lit(float(r)).alias("rate"),
+                                           F.lit(f).alias("fold")) for d, r, f in settings)))
+    rows = rows.select(setting.alias("setting"), "line_id", "held_out", "label", *names)
+    trees, seen = recipe.trees, max(recipe.trees)
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("line_id")
+        depth, rate, fold = table.column("setting")[0].as_py().values()
+        x = np.stack([table.column(c).to_numpy() for c in names], axis=1)
+        held_out = table.column("held_out").to_numpy() == fold
+        errors = staged_errors(x, table.column("label").to_numpy(), held_out, seen, depth, rate)
+        same = [[v] * len(trees) for v in (depth, rate, fold)]
+        return pa.table([*same, list(trees), errors[np.array(trees) - 1]],
+                        names=["max_depth", "learning_rate", "fold", "n_trees", "rmse"])
+
+    # Many partitions, so that few settings share a task.
+    spread = rows.repartition(8 * len(settings), "setting")
+    return spread.groupBy("setting").applyInArrow(fit, SEARCH_COLUMNS)
+
+
+def search_settings(data: PreparedData, recipe: config.Recipe, path: str) -> list[dict]:
+    """k-fold cross-validation over trees x depth x rate; every combination by mean RMSE.
+
+    Results are stored under ``path`` depth by depth, and stored ones are not computed again,
+    so a search that was stopped goes on where it was. Ties go to fewer trees, then smaller
+    depth, then smaller rate.
+    """
+    spark = data.rows.sparkSession
+
+    def stored() -> DataFrame:
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            return spark.createDataFrame([], SEARCH_COLUMNS)
+        return spark.read.schema(SEARCH_COLUMNS).parquet(path)
+
+    known = {tuple(r) for r in stored().select("max_depth", "learning_rate", "fold").distinct().collect()}
+    for depth in recipe.depths:
+        missing = [(depth, r, f) for r in recipe.rates for f in range(recipe.folds)
+                   if (depth, r, f) not in known]
+        if missing:
+            fold_errors(data, recipe, missing).write.mode("append").parquet(path)
+    mean = stored().groupBy("n_trees", "max_depth", "learning_rate").agg(F.avg("rmse").alias("mean_rmse"))
+    table = sorted((r.asDict() for r in mean.collect()), key=lambda x: (
+        x["mean_rmse"], x["n_trees"], x["max_depth"], x["learning_rate"]))
+    return [row | {"rank": i, "is_best": i == 1} for i, row in enumerate(table, 1)]
+
+
+def grid_search(parsed: DataFrame, recipe: config.Recipe, path: str) -> tuple[list[dict], FitResult]:
+    """Search the recipe's settings, stored under ``path``, and refit the best on all training rows."""
+    table = search_settings(prepare(parsed, recipe), recipe, path)
     best = table[0]
-    model = pipeline(data, best["n_trees"], best["max_depth"], best["learning_rate"],
-                     recipe.subsample, recipe.colsample, recipe.seed).fit(train)
-    test = rows.filter(F.col("split") == "test")
-    metrics = regression_metrics(model.transform(test)).collect()[0].asDict()
-    params = dict(trees=best["n_trees"], depth=best["max_depth"], rate=best["learning_rate"])
-    return table, FitResult(model, data, train, test, params, metrics, rows)
+    return table, fit_recipe(parsed, recipe, trees=best["n_trees"], depth=best["max_depth"],
+                             rate=best["learning_rate"])
 
 
 # ---- bundles ---------------------------------------------------------------------------
