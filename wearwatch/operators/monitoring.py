@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearwatch import config
@@ -96,13 +96,21 @@ def alarm_edges(lived: DataFrame, alarm_statuses=config.ALARM_STATUSES) -> DataF
                          F.when(now, F.lit("RAISED")).otherwise(F.lit("CLEARED")).alias("edge")))
 
 
+def reaches_limit(max_cycle: int | None) -> Column:
+    """Whether a reading is at or past the cycle limit; never without a limit."""
+    return (F.col("cycle") >= F.lit(max_cycle)) if max_cycle is not None else F.lit(False)
+
+
+def ends_life(max_cycle: int | None) -> Column:
+    """Whether a reading counts as its life's failure."""
+    return reaches_limit(max_cycle) | F.coalesce(F.col("failed"), F.lit(False))
+
+
 def failure_events(lived: DataFrame, max_cycle: int | None = config.DESIGN_LIFE_CYCLES
                    ) -> DataFrame:
     """The first reading of each life that reaches the cycle limit (tested first) or a
     locked zero RUL. Lives without one give no row."""
-    limit_hit = (F.col("cycle") >= F.lit(max_cycle)) if max_cycle is not None else F.lit(False)
-    hit = limit_hit | F.coalesce(F.col("failed"), F.lit(False))
-    first = (lived.filter(hit).withColumn("_limit", limit_hit)
+    first = (lived.filter(ends_life(max_cycle)).withColumn("_limit", reaches_limit(max_cycle))
              .groupBy("unit_id", "life_no")
              .agg(F.min("seq").alias("seq"), F.min_by("cycle", "seq").alias("cycle"),
                   F.min_by("_limit", "seq").alias("_limit")))

@@ -29,7 +29,7 @@ from wearwatch.operators import features as FE
 from wearwatch.operators import labels as L
 from wearwatch.operators import profile as P
 from wearwatch.operators.boosting import staged_errors
-from wearwatch.session import path_exists
+from wearwatch.session import path_exists, ship_package
 
 FEATURES = "features"
 PREDICTION = "prediction"
@@ -224,6 +224,7 @@ def fold_errors(data: PreparedData, recipe: config.Recipe,
     than ``recipe.search_rows``, about that many chosen by a hash of ``line_id``. One fit with the
     largest tree count gives the errors of the smaller counts too, as trees are added one by one.
     """
+    ship_package(data.rows.sparkSession)
     train = data.rows.filter(F.col("split") == "train")
     share = min(1.0, recipe.search_rows / max(1, train.count()))
     chosen = F.pmod(F.xxhash64("line_id", F.lit(fold_seed)), F.lit(1 << 30)) < int(share * (1 << 30))

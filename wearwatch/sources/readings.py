@@ -36,6 +36,17 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     return normalise_readings(raw).dropDuplicates(["reading_id"])
 
 
+def same_arrivals(stored: DataFrame, batch: DataFrame, arrived: str) -> DataFrame:
+    """The stored rows that arrived within the batch's time span.
+
+    Copies are identical, so they share their arrival time, and no copy of a batch's row can
+    stand elsewhere. Tables sorted by arrival skip all other files and row groups by their
+    statistics, however much is stored.
+    """
+    span = batch.agg(F.unix_micros(F.min(arrived)), F.unix_micros(F.max(arrived))).first()
+    return stored.filter(F.col(arrived).between(*(F.timestamp_micros(F.lit(x)) for x in span)))
+
+
 def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -46,19 +57,21 @@ def upsert_clean_readings(spark: SparkSession, raw: DataFrame, table_dir: str,
 
     The table is partitioned by ``bucket = pmod(xxhash64(reading_id), buckets)``; new rows
     are matched against stored ids of the same bucket only, so the anti-join shuffles by
-    a uniformly spread key and never by unit. Returns the stored table.
+    a uniformly spread key and never by unit, and only against ids of the same arrival time.
+    Returns the stored table.
     """
     batch = clean_readings(raw).withColumn("bucket", bucket_of("reading_id", buckets))
     if path_exists(spark, table_dir):
-        stored = spark.read.parquet(table_dir).select("bucket", "reading_id")
+        stored = same_arrivals(spark.read.parquet(table_dir), batch, "ingested_at")
+        stored = stored.select("bucket", "reading_id")
         # Stored ids that the batch mentions: a semi-join whose small side (the batch's
         # ids) lets Spark build a runtime filter for the scan of the large stored table.
         hits = stored.join(batch.select("bucket", "reading_id"), ["bucket", "reading_id"],
                            "left_semi")
         batch = batch.join(hits, ["bucket", "reading_id"], "left_anti")
     # Rows are spread by (bucket, reading_id); each task writes its share of every bucket,
-    # sorted by id so that Parquet row-group statistics can skip files in later checks.
-    (batch.sortWithinPartitions("bucket", "reading_id")
+    # sorted by arrival for the statistics that later loads skip by.
+    (batch.sortWithinPartitions("bucket", "ingested_at")
           .write.mode("append").partitionBy("bucket").parquet(table_dir))
     return read_clean_table(spark, table_dir)
 

@@ -6,9 +6,9 @@ Two streaming queries read the same source:
 * the **scoring** query scores every arriving reading (stateless, native expressions)
   and, in ``foreachBatch``, inserts the readings whose ``reading_id`` the scored table
   does not hold yet, then folds the batch into the per-unit diagnostics table;
-* the **ordered** query keys readings by unit and runs the ordered state of
-  :mod:`wearwatch.streaming.ordered_state`; its ``foreachBatch`` writes transitions,
-  alarms, failures, accepted and dropped readings, the per-unit history and the
+* the **ordered** query scores readings and, in ``foreachBatch``, continues every unit's
+  lives from a one-row-per-unit state table (:mod:`wearwatch.streaming.ordered_state`); it
+  writes transitions, alarms, failures, accepted readings, the per-unit history and the
   late-reading counts.
 
 Every sink is idempotent under a replayed micro-batch: append tables are written to a
@@ -19,47 +19,22 @@ below ``n``. With the checkpoint, a stop and restart resumes without loss or dup
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch import config
+from wearwatch.operators import monitoring as MO
 from wearwatch.operators import scoring as S
 from wearwatch.sources.events import flat_event_json
 from wearwatch.sources.payloads import validate_bodies
-from wearwatch.sources.readings import normalise_readings
-from wearwatch.streaming.ordered_state import (INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA,
-                                               make_state_function)
+from wearwatch.sources.readings import normalise_readings, same_arrivals
+from wearwatch.streaming.ordered_state import (ARRIVAL_COLUMNS, STATE_SCHEMA, after_state,
+                                               continue_lives, mark_accepted, new_failures, next_state)
 
 SCORED_COLUMNS = ["reading_id", "unit_id", "seq", "cycle", "ts", "degradation", "wear", "rul_raw",
                   "rul_cycles", "rul_minutes", "status", "severity", "confidence", "failed",
                   "model_active"]
 
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (as ``--py-files`` would), once per
-    SparkContext, so executors can run the streaming state function."""
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = tempfile.mkdtemp(prefix="wearwatch-pkg-")
-    archive = os.path.join(folder, "wearwatch.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for root, _, files in os.walk(pkg):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
-
-
 # ---- table helpers ---------------------------------------------------------------------
 
 def _fs(spark: SparkSession, path: str):
@@ -107,25 +82,26 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
-def insert_absent(spark: SparkSession, batch: DataFrame, path: str, key: str,
+def insert_absent(spark: SparkSession, batch: DataFrame, path: str, key: str, arrived: str,
                   batch_id: int) -> DataFrame:
     """Keep the rows of micro-batch ``batch_id`` whose key no earlier micro-batch stored,
     write them to the batch's own folder of the table at ``path`` and return them.
 
     Matching only against earlier batches makes a replay of the same batch produce the
     same rows and overwrite its own folder, so nothing is lost or doubled after a
-    restart. Readers see the table as the union of its batch folders.
+    restart. Readers see the table as the union of its batch folders. Only keys with an
+    ``arrived`` time within the batch's are read.
     """
     batch = batch.dropDuplicates([key])
     fs, p = _fs(spark, path)
     if fs.exists(p):
-        stored = (spark.read.parquet(path).filter(F.col("batch_id") < F.lit(batch_id))
-                  .select(key))
+        stored = spark.read.parquet(path).filter(F.col("batch_id") < F.lit(batch_id))
+        stored = same_arrivals(stored, batch, arrived).select(key)
         # Only stored keys the batch mentions matter; the semi-join's small side (the
         # batch's keys) lets Spark filter the scan of the large stored table at run time.
         hits = stored.join(batch.select(key), key, "left_semi")
         batch = batch.join(hits, key, "left_anti")
-    new = batch.persist()
+    new = batch.sortWithinPartitions(arrived).persist()
     write_batch(new, path, batch_id)
     return new
 
@@ -144,7 +120,7 @@ def scored_stream(raw: DataFrame, bundle=None) -> DataFrame:
     scored = score(normalise_readings(raw), bundle)
     if "wear" not in scored.columns:
         scored = scored.withColumn("wear", F.lit(None).cast("double"))
-    return S.failure_lock(scored).select(*SCORED_COLUMNS)
+    return S.failure_lock(scored).select(*SCORED_COLUMNS, "ingested_at")
 
 
 def fold_diagnostics(old: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -174,7 +150,7 @@ def fold_diagnostics(old: DataFrame, new_rows: DataFrame) -> DataFrame:
 def scoring_batch(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = insert_absent(spark, batch, f"{out_dir}/scored", "reading_id", batch_id)
+        new = insert_absent(spark, batch, f"{out_dir}/scored", "reading_id", "ingested_at", batch_id)
         old = read_version(spark, f"{out_dir}/diagnostics", DIAG_SCHEMA, below=batch_id)
         write_version(fold_diagnostics(old, new), f"{out_dir}/diagnostics", batch_id)
         new.unpersist()
@@ -184,8 +160,6 @@ def scoring_batch(out_dir: str):
 # ---- ordered query ---------------------------------------------------------------------
 
 LATE_SCHEMA = "unit_id BIGINT, n_repeated BIGINT, n_late BIGINT, last_dropped_seq BIGINT"
-HISTORY_COLUMNS = ["unit_id", "seq", "cycle", "rul_cycles", "status", "degradation",
-                   "total_cycles", "current_degradation"]
 HISTORY_SCHEMA = ("unit_id BIGINT, seq BIGINT, cycle BIGINT, rul_cycles DOUBLE, status STRING, "
                   "degradation DOUBLE, total_cycles BIGINT, current_degradation DOUBLE")
 TRANSITION_SCHEMA = ("unit_id BIGINT, life_no BIGINT, seq BIGINT, cycle BIGINT, ts TIMESTAMP, "
@@ -193,49 +167,46 @@ TRANSITION_SCHEMA = ("unit_id BIGINT, life_no BIGINT, seq BIGINT, cycle BIGINT,
 ALARM_SCHEMA = ("unit_id BIGINT, life_no BIGINT, seq BIGINT, cycle BIGINT, ts TIMESTAMP, "
                 "edge STRING")
 FAILURE_SCHEMA = "unit_id BIGINT, life_no BIGINT, seq BIGINT, cycle BIGINT, reason STRING"
-KEYED_SCHEMA = "unit_id BIGINT, reading_id BIGINT, seq BIGINT"
+ACCEPTED_SCHEMA = "unit_id BIGINT, reading_id BIGINT, seq BIGINT, ingested_at TIMESTAMP"
 
 
-def ordered_stream(raw: DataFrame, history: int = config.HISTORY_LENGTH,
-                   max_cycle: int | None = config.DESIGN_LIFE_CYCLES) -> DataFrame:
+def ordered_stream(raw: DataFrame) -> DataFrame:
     scored = S.failure_lock(S.add_heuristic_scores(normalise_readings(raw)))
-    return (scored.select(*INPUT_COLUMNS).groupBy("unit_id")
-            .applyInPandasWithState(make_state_function(history, max_cycle), OUTPUT_SCHEMA,
-                                    STATE_SCHEMA, "append", "NoTimeout"))
+    return scored.select(*ARRIVAL_COLUMNS)
 
 
-def ordered_batch(out_dir: str):
+def ordered_batch(out_dir: str, history: int = config.HISTORY_LENGTH,
+                  max_cycle: int | None = config.DESIGN_LIFE_CYCLES):
+    """Continue every unit's lives with a micro-batch, by the operators of the batch jobs."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        out = batch.persist()
-        kind = F.col("kind")
-        write_batch(out.filter(kind == "transition").select(
-            *[c.split(" ")[0] for c in TRANSITION_SCHEMA.split(", ")]),
-            f"{out_dir}/transitions", batch_id)
-        write_batch(out.filter(kind == "alarm").select(
-            *[c.split(" ")[0] for c in ALARM_SCHEMA.split(", ")]), f"{out_dir}/alarms", batch_id)
-        write_batch(out.filter(kind == "failure").select(
-            *[c.split(" ")[0] for c in FAILURE_SCHEMA.split(", ")]),
-            f"{out_dir}/failures", batch_id)
-        write_batch(out.filter(kind == "accepted").select("unit_id", "reading_id", "seq"),
-                    f"{out_dir}/accepted", batch_id)
-        dropped = out.filter(kind == "dropped").select("unit_id", "reading_id", "seq")
-        write_batch(dropped, f"{out_dir}/dropped", batch_id)
-
-        hist_new = out.filter(kind == "history").select(*HISTORY_COLUMNS)
-        old_hist = read_version(spark, f"{out_dir}/history", HISTORY_SCHEMA, below=batch_id)
-        touched = hist_new.select("unit_id").distinct()
-        write_version(old_hist.join(touched, "unit_id", "left_anti").unionByName(hist_new),
+        state = read_version(spark, f"{out_dir}/state", STATE_SCHEMA, below=batch_id)
+        arrivals = mark_accepted(after_state(batch, state)).persist()
+        lived = continue_lives(arrivals.filter("accepted"), state).persist()
+        new = lived.filter(~F.col("carried"))
+        now = next_state(lived, max_cycle).persist()
+
+        write_batch(MO.status_transitions(new), f"{out_dir}/transitions", batch_id)
+        write_batch(MO.alarm_edges(new), f"{out_dir}/alarms", batch_id)
+        write_batch(new_failures(lived, state, max_cycle), f"{out_dir}/failures", batch_id)
+        accepted = new.select("unit_id", "reading_id", "seq", "ingested_at")
+        write_batch(accepted.sortWithinPartitions("ingested_at"), f"{out_dir}/accepted", batch_id)
+        write_version(now, f"{out_dir}/state", batch_id)
+
+        current = now.select("unit_id", "life_no")
+        old = read_version(spark, f"{out_dir}/history", f"{HISTORY_SCHEMA}, life_no BIGINT", below=batch_id)
+        tails = old.drop("total_cycles", "current_degradation")
+        tails = tails.unionByName(new.select(*tails.columns))
+        write_version(MO.prediction_history(tails, history, current).join(current, "unit_id"),
                       f"{out_dir}/history", batch_id)
 
-        # A dropped row is a repeat when its reading_id was accepted before; only the
-        # accepted ids this batch's dropped rows mention are looked up.
-        accepted = (read_appended(spark, f"{out_dir}/accepted", KEYED_SCHEMA)
-                    .select("reading_id").join(dropped.select("reading_id"), "reading_id",
-                                               "left_semi")
-                    .dropDuplicates(["reading_id"]).withColumn("_seen", F.lit(True)))
-        classified = dropped.join(accepted, "reading_id", "left")
-        partial = classified.groupBy("unit_id").agg(
+        # A dropped row is a repeat when its reading_id was accepted before.
+        dropped = arrivals.filter("NOT accepted")
+        stored = same_arrivals(read_appended(spark, f"{out_dir}/accepted", ACCEPTED_SCHEMA), dropped,
+                               "ingested_at")
+        seen = (stored.select("reading_id").join(dropped.select("reading_id"), "reading_id", "left_semi")
+                .dropDuplicates(["reading_id"]).withColumn("_seen", F.lit(True)))
+        partial = dropped.join(seen, "reading_id", "left").groupBy("unit_id").agg(
             F.count_if(F.col("_seen").isNotNull()).cast("bigint").alias("n_repeated"),
             F.count_if(F.col("_seen").isNull()).cast("bigint").alias("n_late"),
             F.max("seq").alias("last_dropped_seq"))
@@ -245,14 +216,14 @@ def ordered_batch(out_dir: str):
             F.sum("n_late").cast("bigint").alias("n_late"),
             F.max("last_dropped_seq").alias("last_dropped_seq"))
         write_version(merged, f"{out_dir}/late", batch_id)
-        out.unpersist()
+        for kept in (arrivals, lived, now):
+            kept.unpersist()
     return handle
 
 
 def start_monitor(spark: SparkSession, raw: DataFrame, out_dir: str, checkpoint_dir: str,
                   available_now: bool = True, parts: tuple[str, ...] = ("scoring", "ordered")):
     """Start the monitoring queries over a streaming DataFrame of raw readings."""
-    ship_package(spark)
     queries = []
     if "scoring" in parts:
         w = scored_stream(raw).writeStream.foreachBatch(scoring_batch(out_dir)).option(
@@ -283,7 +254,7 @@ PAYLOAD_COLUMNS = ["payload_id", "unit_id", "seq", "received_at", "rul_raw", "ru
 def payload_batch(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = insert_absent(spark, batch, f"{out_dir}/requests", "payload_id", batch_id)
+        new = insert_absent(spark, batch, f"{out_dir}/requests", "payload_id", "received_at", batch_id)
         checked = validate_bodies(new).persist()
         write_batch(checked.filter(~F.col("valid")).select(
             "payload_id", "unit_id", "received_at", "reason", "field", "body"),

@@ -1,174 +1,73 @@
-"""Per-unit ordered streaming state for live monitoring.
-
-Readings arrive in ``ingested_at`` order. A reading is accepted when its ``seq`` is above
-the ``seq`` of every earlier arrival of the same unit; repeats and late readings are
-dropped (and reported). Over the accepted readings the state function carries, per unit,
-the last seq and cycle, the life number, the previous status, the alarm flag, whether
-the current life has failed, and the last ``history`` predictions of the current life.
-Within a micro-batch a unit's rows are sorted by (ingested_at, reading_id), so the
-outcome does not depend on how arrivals are cut into micro-batches.
-
-Every output row carries a ``kind``: transition, alarm, failure, history (the unit's
-whole current history after the batch), accepted or dropped. The sinks split them.
-State per unit is bounded: a few scalars plus at most ``history`` rows.
-"""
-
-from __future__ import annotations
+"""Ordered monitoring of a stream: each micro-batch continues every unit's lives.
 
-from collections.abc import Iterator
+Readings arrive in ``ingested_at`` order. A reading is accepted when its ``seq`` is above the
+``seq`` of every earlier arrival of the same unit; repeats and late readings are dropped and
+counted. What a unit needs to go on is one row of a state table: its last accepted reading, its
+life number and whether that life has failed. That row is put in front of the unit's new
+readings as if it were one of them, marked ``carried``. The batch operators then see the previous
+reading where they look for it, and nothing is reported for the carried row itself.
 
-import numpy as np
-import pandas as pd
-
-ALARM = ("CRITICAL", "FAILURE_IMMINENT")
+A unit's rows are never gathered in one task: arrivals are compared by (unit, day) and lives
+are followed by (unit, seq chunk), with one summary row for each of these parts.
+"""
 
-INPUT_COLUMNS = ["unit_id", "reading_id", "seq", "cycle", "ts", "ingested_at", "rul_cycles",
-                 "status", "degradation", "failed"]
+from __future__ import annotations
 
-OUTPUT_SCHEMA = (
-    "kind STRING, unit_id BIGINT, life_no BIGINT, reading_id BIGINT, seq BIGINT, cycle BIGINT, "
-    "ts TIMESTAMP, from_status STRING, to_status STRING, edge STRING, reason STRING, "
-    "rul_cycles DOUBLE, status STRING, degradation DOUBLE, total_cycles BIGINT, "
-    "current_degradation DOUBLE")
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-STATE_SCHEMA = (
-    "last_seq BIGINT, last_cycle BIGINT, life_no BIGINT, last_status STRING, alarm BOOLEAN, "
-    "failed BOOLEAN, h_seq ARRAY<BIGINT>, h_cycle ARRAY<BIGINT>, h_rul ARRAY<DOUBLE>, "
-    "h_status ARRAY<STRING>, h_deg ARRAY<DOUBLE>, h_ts ARRAY<TIMESTAMP>")
+from wearwatch.operators import monitoring as MO
 
-OUT_COLUMNS = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
+ARRIVAL_COLUMNS = ["unit_id", "reading_id", "seq", "cycle", "ts", "ingested_at", "rul_cycles",
+                   "status", "degradation", "failed"]
+STATE_SCHEMA = ("unit_id BIGINT, life_no BIGINT, seq BIGINT, cycle BIGINT, status STRING, "
+                "failed BOOLEAN")
 
 
-def _frame(kind: str, unit_id: int, part: pd.DataFrame, **cols) -> pd.DataFrame:
-    out = pd.DataFrame({c: pd.Series([None] * len(part), dtype=object) for c in OUT_COLUMNS})
-    out["kind"] = kind
-    out["unit_id"] = unit_id
-    for c in ("reading_id", "seq", "cycle", "ts"):
-        out[c] = part[c].to_numpy() if c in part else None
-    for c, v in cols.items():
-        out[c] = v
-    return out
+def after_state(arrivals: DataFrame, state: DataFrame) -> DataFrame:
+    """The arrivals of a micro-batch behind the last accepted reading of every unit."""
+    last = state.drop("life_no").withColumn("carried", F.lit(True))
+    return arrivals.withColumn("carried", F.lit(False)).unionByName(last, allowMissingColumns=True)
 
 
-def advance(unit_id, batch: pd.DataFrame, st: dict, history: int = 200,
-            max_cycle: int | None = 300, initial: str = "NOMINAL"
-            ) -> tuple[list[pd.DataFrame], dict]:
-    """Apply one micro-batch of a unit to its state; return output frames and new state.
+def mark_accepted(arrivals: DataFrame) -> DataFrame:
+    """Add ``accepted``: whether the seq is above that of all earlier arrivals of the unit.
 
-    Vectorised: acceptance is a running maximum of seq in arrival order, lives are a
-    running count of counter resets, and transitions, alarms and failures compare each
-    accepted reading with the previous one in the same life.
+    Carried rows have no arrival time and come first.
     """
-    b = batch.sort_values(["ingested_at", "reading_id"], kind="mergesort").reset_index(drop=True)
-    seq = b["seq"].to_numpy(dtype="int64")
-    start = np.iinfo("int64").min if st["last_seq"] is None else int(st["last_seq"])
-    prior = np.maximum.accumulate(np.concatenate([[start], seq]))[:-1]
-    ok = seq > prior
-    frames = []
-    dropped = b[~ok]
-    if len(dropped):
-        frames.append(_frame("dropped", unit_id, dropped))
-    a = b[ok].reset_index(drop=True)
-    if not len(a):
-        return frames, st
-    frames.append(_frame("accepted", unit_id, a))
-    n = len(a)
-    cyc = a["cycle"].to_numpy(dtype="int64")
-    prev_cyc = np.concatenate([[np.nan if st["last_cycle"] is None else st["last_cycle"]],
-                               cyc[:-1]]).astype("float64")
-    new_life = np.isnan(prev_cyc) | (cyc <= prev_cyc)
-    life = (st["life_no"] or 0) + np.cumsum(new_life)
-    status = a["status"].to_numpy(dtype=object)
-    prev_status = np.concatenate([[st["last_status"]], status[:-1]]).astype(object)
-    prev_status[new_life] = initial
-    changed = np.asarray(status != prev_status, dtype=bool)
-    if changed.any():
-        frames.append(_frame("transition", unit_id, a[changed], life_no=life[changed],
-                             from_status=prev_status[changed], to_status=status[changed]))
-    alarm = np.isin(status, ALARM)
-    prev_alarm = np.concatenate([[bool(st["alarm"])], alarm[:-1]])
-    prev_alarm[new_life] = False
-    edge = alarm != prev_alarm
-    if edge.any():
-        frames.append(_frame("alarm", unit_id, a[edge], life_no=life[edge],
-                             edge=np.where(alarm[edge], "RAISED", "CLEARED")))
-    limit = (cyc >= max_cycle) if max_cycle is not None else np.zeros(n, dtype=bool)
-    hit = limit | a["failed"].fillna(False).to_numpy(dtype=bool)
-    # The life carried over from earlier batches may have failed already.
-    carried = ~np.maximum.accumulate(new_life)
-    hit &= ~(carried & bool(st["failed"]))
-    first = hit & (pd.Series(hit).groupby(life).cumsum().to_numpy() == 1)
-    if first.any():
-        frames.append(_frame("failure", unit_id, a[first], life_no=life[first],
-                             reason=np.where(limit[first], "CYCLE_LIMIT", "RUL_ZERO")))
-    last_life = life[-1]
-    in_last = life == last_life
-    last_failed = bool(hit[in_last].any()) or (bool(st["failed"]) and bool(carried[-1]))
-    # Only the last ``history`` accepted rows of the last life can enter the history.
-    first_of_last = int(np.nonzero(new_life)[0][-1]) if new_life.any() else 0
-    tail = a.iloc[max(first_of_last, n - history):]
-    new_rows = list(zip(tail["seq"].tolist(), tail["cycle"].tolist(), tail["rul_cycles"].tolist(),
-                        tail["status"].tolist(), tail["degradation"].tolist(),
-                        tail["ts"].tolist()))
-    if new_life.any():
-        hist = new_rows
-    else:
-        hist = list(zip(st["h_seq"], st["h_cycle"], st["h_rul"], st["h_status"], st["h_deg"],
-                        st["h_ts"])) + new_rows
-    hist = hist[-history:]
-    top = hist[-1]
-    deg = top[4]
-    cur_deg = None if deg is None or (isinstance(deg, float) and np.isnan(deg)) \
-        else float(np.floor(deg * 1e4 + 0.5) / 1e4)
-    h = pd.DataFrame(hist, columns=["seq", "cycle", "rul_cycles", "status", "degradation", "ts"])
-    frames.append(_frame("history", unit_id, h, life_no=int(last_life),
-                         rul_cycles=h["rul_cycles"].to_numpy(), status=h["status"].to_numpy(),
-                         degradation=h["degradation"].to_numpy(), total_cycles=int(top[1]),
-                         current_degradation=cur_deg))
-    st.update(last_seq=int(seq[ok][-1]), last_cycle=int(cyc[-1]), life_no=int(last_life),
-              last_status=status[-1], alarm=bool(alarm[-1]), failed=last_failed)
-    st["h_seq"], st["h_cycle"], st["h_rul"], st["h_status"], st["h_deg"], st["h_ts"] = (
-        [x[0] for x in hist], [x[1] for x in hist], [x[2] for x in hist],
-        [x[3] for x in hist], [x[4] for x in hist], [x[5] for x in hist])
-    return frames, st
-
-
-EMPTY_STATE = dict(last_seq=None, last_cycle=None, life_no=None, last_status=None, alarm=False,
-                   failed=False, h_seq=[], h_cycle=[], h_rul=[], h_status=[], h_deg=[], h_ts=[])
-STATE_KEYS = list(EMPTY_STATE)
-
-
-def _py(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and np.isnan(v):
-        return None
-    if isinstance(v, np.generic):
-        return v.item()
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def make_state_function(history: int = 200, max_cycle: int | None = 300):
-    """The function for ``applyInPandasWithState`` keyed by unit_id."""
-
-    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (unit_id,) = key
-        unit_id = int(unit_id)
-        if state.exists:
-            saved = state.get
-            st = {k: _py(saved[i]) if not isinstance(saved[i], (list, np.ndarray))
-                  else [_py(x) for x in saved[i]] for i, k in enumerate(STATE_KEYS)}
-        else:
-            st = {k: (list(v) if isinstance(v, list) else v) for k, v in EMPTY_STATE.items()}
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        batch = pd.concat(frames, ignore_index=True)
-        frames, st = advance(unit_id, batch, st, history, max_cycle)
-        state.update(tuple(st[k] for k in STATE_KEYS))
-        if frames:
-            yield pd.concat([f.astype(object) for f in frames], ignore_index=True)[OUT_COLUMNS]
-
-    return update
+    day = F.coalesce(F.to_date("ingested_at"), F.lit("0001-01-01").cast("date"))
+    rows = arrivals.withColumn("_day", day).repartition("unit_id", "_day")
+    order = Window.partitionBy("unit_id", "_day").orderBy("ingested_at", "reading_id")
+    rows = rows.withColumn("_same_day", F.max("seq").over(
+        order.rowsBetween(Window.unboundedPreceding, -1)))
+    days = rows.groupBy("unit_id", "_day").agg(F.max("seq").alias("_top"))
+    before = Window.partitionBy("unit_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("unit_id", "_day", F.max("_top").over(before).alias("_earlier"))
+    above = F.col("seq") > F.greatest("_same_day", "_earlier")
+    marked = rows.join(days, ["unit_id", "_day"]).withColumn("accepted", F.coalesce(above, F.lit(True)))
+    return marked.drop("_day", "_same_day", "_earlier")
+
+
+def continue_lives(accepted: DataFrame, state: DataFrame) -> DataFrame:
+    """Accepted readings with their previous status and life number, counted on from the state."""
+    lived = MO.with_lives(accepted)
+    past = state.select("unit_id", (F.col("life_no") - 1).alias("_past"))
+    number = F.col("life_no") + F.coalesce("_past", F.lit(0))
+    return lived.join(past, "unit_id", "left").withColumn("life_no", number).drop("_past")
+
+
+def next_state(lived: DataFrame, max_cycle: int | None) -> DataFrame:
+    """The state after a micro-batch, of all units seen so far."""
+    last = lived.groupBy("unit_id").agg(
+        F.max("seq").alias("seq"),
+        F.max_by(F.struct("life_no", "cycle", "status"), "seq").alias("last"),
+        F.max(F.when(MO.ends_life(max_cycle), F.col("life_no"))).alias("ended"))
+    failed = F.coalesce(F.col("ended") == F.col("last.life_no"), F.lit(False)).alias("failed")
+    return last.select("unit_id", "last.life_no", "seq", "last.cycle", "last.status", failed)
+
+
+def new_failures(lived: DataFrame, state: DataFrame, max_cycle: int | None) -> DataFrame:
+    """Failures of this micro-batch; a life that had failed before has its first one at the carried row."""
+    events = MO.failure_events(lived, max_cycle)
+    known = state.select("unit_id", "seq")
+    return events.join(known, ["unit_id", "seq"], "left_anti").select(*events.columns)
