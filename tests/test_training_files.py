@@ -31,6 +31,24 @@ def test_separators_never_change_values(spark, tmp_path):
     assert first["sensor_21"] == 520.25 and first["unit_id"] == 1
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    root = str(tmp_path / "files")
+    texts = [f"{i} " + "x" * (i % 37) for i in range(3000)]
+    _write(os.path.join(root, "sub", "train_a.txt"), "\n".join(texts) + "\n\n")
+    _write(os.path.join(root, "b.txt"), "one\r\n\r\ntw\ro")
+    _write(os.path.join(root, "empty.txt"), "")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        lines = TF.read_text_lines(spark, root)
+        blocks = spark.read.option("recursiveFileLookup", "true").text(root).rdd.getNumPartitions()
+        found = {(r.source_file, r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert blocks > 5
+    expected = {("sub/train_a.txt", i): text for i, text in enumerate([*texts, ""], 1)}
+    assert found == expected | {("b.txt", 1): "one", ("b.txt", 2): "", ("b.txt", 3): "tw\ro"}
+
+
 def test_only_training_files_are_read(spark, tmp_path):
     root = str(tmp_path / "files")
     _write(os.path.join(root, "train_a.txt"), " ".join(VALUES) + "\n")

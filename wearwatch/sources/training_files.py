@@ -11,7 +11,7 @@ The input is a DataFrame of raw lines (line_id, source_file, line_no, line); use
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearwatch import config
@@ -101,21 +101,25 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines of every text file below ``root`` (subfolders included), numbered per
     file; ``source_file`` is the path relative to ``root``.
 
-    Each file is read whole by one task, so line numbers follow the file's own order.
+    Large files are read in blocks by many tasks. Lines are numbered inside their block, and
+    one row per block, with its number of lines, tells how many lines stand before it. Lines end
+    in a newline, or a carriage return and a newline.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-             .text(root).select(F.col("_metadata.file_path").alias("_path"), "value"))
     base = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.regexp_replace("_path", "^file:", ""), "^" + _regex_escape(
+    rel = F.regexp_replace(F.regexp_replace("_metadata.file_path", "^file:", ""), "^" + _regex_escape(
         base[len("file:"):] if base.startswith("file:") else base), "")
-    pieces = F.split(F.col("value"), r"\r?\n")
-    # A final newline leaves one empty trailing piece that is not a line of the file.
-    pieces = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)
-                    ).otherwise(pieces)
-    lines = files.select(rel.alias("source_file"), F.posexplode(pieces).alias("_pos", "line"))
-    return lines.select(
-        F.xxhash64("source_file", "_pos").alias("line_id"), "source_file",
-        (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+             .select(rel.alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
+                     F.regexp_replace("value", r"\r\z", "").alias("line"),
+                     # One task reads a block from its start to its end.
+                     F.monotonically_increasing_id().alias("_order")))
+    block = Window.partitionBy("source_file", "_block")
+    lines = lines.withColumn("_place", F.row_number().over(block.orderBy("_order")))
+    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("source_file", "_block").agg(F.max("_place").alias("_lines"))
+    blocks = blocks.select("source_file", "_block", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    numbered = lines.join(blocks, ["source_file", "_block"]).withColumn("line_no", F.col("_before") + F.col("_place"))
+    return numbered.select(F.xxhash64("source_file", "line_no").alias("line_id"), "source_file", "line_no", "line")
 
 
 def _regex_escape(s: str) -> str:
