@@ -132,8 +132,13 @@ def _try_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def rule_order(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on `sample_rows` texts chosen by hash, best first."""
-    sample = documents.select("text").orderBy(F.xxhash64("doc_id", F.lit(5))).limit(sample_rows)
+    """Rule names by rejections per second on about `sample_rows` texts chosen by hash, best first.
+
+    Hashes alone are ranked; each task then reads the chosen texts where they lie.
+    """
+    place = F.xxhash64("doc_id", F.length("text"), F.lit(5))
+    first = documents.select(place.alias("place")).orderBy("place").limit(sample_rows)
+    sample = documents.where(place <= first.agg(F.max("place")).first()[0]).select("text")
     cost = sample.mapInArrow(_try_rules, "rule string, seconds double, rejected bigint")
     total = cost.groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected"))
     worth = {r.rule: r.rejected / max(r.seconds, 1e-9) for r in total.collect()}
