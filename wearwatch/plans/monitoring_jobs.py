@@ -13,6 +13,7 @@ from pyspark.storagelevel import StorageLevel
 
 from wearwatch import config
 from wearwatch.operators import diagnostics as D
+from wearwatch.operators import fleet_outlook as O
 from wearwatch.operators import monitoring as M
 from wearwatch.operators import scoring as S
 from wearwatch.operators.sequence import DEFAULT_CHUNK_SIZE
@@ -264,3 +265,18 @@ def unit_wear_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit life, the pace at which the wear score grows and the cycles left until it
     reaches 1 at that pace."""
     return M.unit_wear_rate(_lived(spark, tables_dir, ["wear"]))
+
+
+def fleet_health_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per health state on every day, to see whether the fleet gets better or worse."""
+    return O.health_by_day(_locked(spark, tables_dir, distinct=False))
+
+
+def service_life_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of lives that survive each cycle in service, lives still running included."""
+    return O.life_survival(*_lived_and_current(spark, tables_dir, []))
+
+
+def plan_maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's service window and expected failure at the pace it is run, in order of visit."""
+    return O.maintenance_plan(*_lived_and_current(spark, tables_dir, ["ts", "rul_cycles"]))

@@ -345,3 +345,44 @@ SELECT unit_id, any_value(n_rows) AS n_rows, count(*) AS n_readings,
     f"CASE WHEN count({s}) = 0 THEN '{s}' END" for s in config.SENSOR_COLUMNS) + """],
                    lambda x: x IS NOT NULL) AS silent_sensors
 FROM placed JOIN delivered USING (unit_id) GROUP BY unit_id"""
+
+FLEET_HEALTH_BY_DAY_SQL = "WITH " + SCORED_CTES + """,
+days AS (SELECT CAST(unnest(generate_series(CAST(min(ts) AS DATE), CAST(max(ts) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM locked),
+known AS (SELECT d.day, l.unit_id, arg_max(l.status, l.seq) AS status
+          FROM days d JOIN locked l ON CAST(l.ts AS DATE) <= d.day GROUP BY d.day, l.unit_id),
+st AS (SELECT * FROM (VALUES ('NOMINAL'), ('WATCH'), ('WARNING'), ('CRITICAL'),
+                             ('FAILURE_IMMINENT')) v(status))
+SELECT d.day, st.status, CAST(count(k.unit_id) AS BIGINT) AS n_units
+FROM days d CROSS JOIN st LEFT JOIN known k ON k.day = d.day AND k.status = st.status
+GROUP BY d.day, st.status"""
+
+SERVICE_LIFE_SURVIVAL_SQL = "WITH " + SCORED_CTES + """,
+lives AS (SELECT unit_id, life_no, arg_min(cycle, seq) AS first_cycle, arg_max(cycle, seq) AS last_cycle,
+                 life_no < max(life_no) OVER (PARTITION BY unit_id) AS finished
+          FROM lived GROUP BY unit_id, life_no),
+ends AS (SELECT last_cycle AS cycle, count(*) AS n_failed FROM lives WHERE finished GROUP BY last_cycle),
+risk AS (SELECT e.cycle, e.n_failed, count(*) AS at_risk
+         FROM ends e JOIN lives l ON l.first_cycle <= e.cycle AND e.cycle <= l.last_cycle
+         GROUP BY e.cycle, e.n_failed)
+SELECT cycle, CAST(at_risk AS BIGINT) AS at_risk, CAST(n_failed AS BIGINT) AS n_failed,
+       product(1 - n_failed / at_risk) OVER (ORDER BY cycle) AS survival FROM risk"""
+
+PLAN_MAINTENANCE_SQL = "WITH " + SCORED_CTES + """,
+now AS (SELECT unit_id, arg_max(ts, seq) AS as_of, arg_max(cycle, seq) AS cycle,
+               arg_max(rul_cycles, seq) AS rul, arg_min(ts, seq) AS since, arg_min(cycle, seq) AS from_cycle
+        FROM (SELECT *, max(life_no) OVER (PARTITION BY unit_id) AS newest FROM lived)
+        WHERE life_no = newest GROUP BY unit_id),
+pace AS (SELECT *, least(rul, CAST(greatest(0, 300 - cycle) AS DOUBLE)) AS cycles_left,
+                CASE WHEN as_of > since THEN
+                  (cycle - from_cycle) / ((epoch_us(as_of) - epoch_us(since)) / 864e8) END AS cycles_per_day
+         FROM now),
+due AS (SELECT *, epoch_us(as_of) + greatest(0, cycles_left - 60) / cycles_per_day * 864e8 AS t60,
+               epoch_us(as_of) + greatest(0, cycles_left - 20) / cycles_per_day * 864e8 AS t20,
+               epoch_us(as_of) + cycles_left / cycles_per_day * 864e8 AS t0 FROM pace),
+dated AS (SELECT *, CASE WHEN t60 < 253402300800e6 THEN CAST(make_timestamp(CAST(floor(t60) AS BIGINT)) AS DATE) END AS service_from,
+                 CASE WHEN t20 < 253402300800e6 THEN CAST(make_timestamp(CAST(floor(t20) AS BIGINT)) AS DATE) END AS service_by,
+                 CASE WHEN t0 < 253402300800e6 THEN CAST(make_timestamp(CAST(floor(t0) AS BIGINT)) AS DATE) END AS failure_on
+          FROM due)
+SELECT unit_id, as_of, cycle, cycles_left, cycles_per_day, service_from, service_by, failure_on,
+       row_number() OVER (ORDER BY service_by NULLS LAST, cycles_left, unit_id) AS visit_order FROM dated"""
