@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearwatch import config
 from wearwatch.operators import monitoring as MO
 
 ARRIVAL_COLUMNS = ["unit_id", "reading_id", "seq", "cycle", "ts", "ingested_at", "rul_cycles",
@@ -57,13 +58,18 @@ def continue_lives(accepted: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def next_state(lived: DataFrame, max_cycle: int | None) -> DataFrame:
-    """The state after a micro-batch, of all units seen so far."""
-    last = lived.groupBy("unit_id").agg(
+    """The state after a micro-batch, of all units seen so far.
+
+    Statuses are carried as band numbers, which keeps this a hash aggregate with partial sums.
+    """
+    names = F.array(*(F.lit(b.status) for b in config.HEALTH_BANDS))
+    last = lived.withColumn("band", F.array_position(names, F.col("status"))).groupBy("unit_id").agg(
+        *(F.max_by(x, "seq").alias(x) for x in ("life_no", "cycle", "band")),
         F.max("seq").alias("seq"),
-        F.max_by(F.struct("life_no", "cycle", "status"), "seq").alias("last"),
         F.max(F.when(MO.ends_life(max_cycle), F.col("life_no"))).alias("ended"))
-    failed = F.coalesce(F.col("ended") == F.col("last.life_no"), F.lit(False)).alias("failed")
-    return last.select("unit_id", "last.life_no", "seq", "last.cycle", "last.status", failed)
+    failed = F.coalesce(F.col("ended") == F.col("life_no"), F.lit(False)).alias("failed")
+    status = F.element_at(names, F.col("band").cast("int")).alias("status")
+    return last.select("unit_id", "life_no", "seq", "cycle", status, failed)
 
 
 def new_failures(lived: DataFrame, state: DataFrame, max_cycle: int | None) -> DataFrame:
