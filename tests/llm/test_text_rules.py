@@ -78,6 +78,25 @@ def test_secret_spans_equal_plain_search(spark):
     assert clean[0] is None and clean[5] == texts[5] and clean[6] == "😀 [assign]' token: short [assign]"
 
 
+def test_random_tokens_among_ordinary_ones(spark):
+    """Of planted tokens four in five are found; one in ten reports at most is ordinary."""
+    rng = random.Random(4)
+    words = "account history order customer backup report stream window filter cache session profile handler network".split()
+    # Made up: random tokens stand for keys; names and paths are of ordinary words.
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = [(letters + "0123456789", 40), (letters + "0123456789", 16), (letters, 40), (letters[:26] + "0123456789", 32), (letters[:26], 40)]
+    names = ["getUserAccountById2FromCache{3}", "{0}_{1}_{2}_{3}", "usr/lib/{0}/{1}/{2}2", "2024-01-15-{0}-{1}-{3}", "{0}{1}{2}"]
+    secret = ["".join(rng.choices(chars, k=n)) for chars, n in keys for _ in range(60)]
+    plain = [x.format(*rng.sample(words, 3), rng.randrange(10**4)) for x in names for _ in range(200)]
+    texts = [f"see {x} here" for x in secret + plain]
+    found = {r.doc_id for r in find_secrets(docs(spark, texts)).where("size(secrets) > 0").collect()}
+    hits = [sum(i in found for i in range(at, at + 60)) for at in range(0, 300, 60)]
+    false = sum(i >= 300 for i in found)
+    assert min(hits) >= 48 and 10 * false <= len(found), (hits, false)
+    alone = find_secrets(docs(spark, texts[300:])).where("size(secrets) > 0").count()
+    assert alone <= 2, alone
+
+
 def test_languages_and_toxicity_on_unseen_texts(spark):
     rng = random.Random(2)
     words = {"aa": ["kala", "mira", "tova"], "bb": ["zug", "wurz", "krax"], "cc": ["éli", "oùa", "çem"]}

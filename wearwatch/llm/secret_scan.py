@@ -1,19 +1,25 @@
 """Search for secrets: known patterns, and tokens that look random.
 
 Known patterns are assignments to names like `password`, access keys and long hexadecimal
-numbers. Besides these, every long token of letters and digits takes three tests of
-randomness in the alphabet of its encoding: chi-squared uniformity of its characters, the
-number of runs above and below the middle of the alphabet, and the correlation of neighbours.
-Each gives a p-value under "the token is random".
-
-Short tokens carry little evidence, so tokens are judged among others of similar length: a
-Benjamini-Hochberg cut over each length band controls how many of the tokens set aside as
-ordinary are in truth random. What is not set aside is reported. Everything runs as Spark SQL
-expressions; the cuts need one small table of p-value counts.
+numbers. Besides these, every token of `SHORTEST` characters or more is judged in two steps.
+
+1. Does it fit randomness? Three tests in the alphabet of its encoding (hexadecimal, or the
+   kinds of characters it holds): chi-squared uniformity, the number of runs above and below
+   the middle of the alphabet, and the correlation of neighbours.
+2. Could it be ordinary text? Words alternate between vowels and consonants, and names rarely
+   switch between lower case, capitals and digits; random tokens do the opposite. Runs of
+   both sorts give a p-value under "the token is ordinary".
+
+Short tokens carry little evidence and ordinary ones are many, so tokens are judged among
+others of similar length: a Benjamini-Hochberg cut over each length band keeps the expected
+share of ordinary tokens among the reported ones below `FALSE_DISCOVERIES`. Everything runs as
+Spark SQL expressions; the cuts need one small table of p-value counts.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +30,32 @@ ASSIGN = (
 )
 ACCESS = "(AKIA[A-Z0-9]{14,})"
 HEX = "([0-9a-f]{16,})"
-TOKEN = "([A-Za-z0-9+/_=-]{20,})"
+SHORTEST = 16
+TOKEN = f"([A-Za-z0-9+/_=-]{{{SHORTEST},}})"
 PATTERNS = {"assign": (ASSIGN, 12), "access": (ACCESS, 18), "hex": (HEX, 16)}
 KINDS = [*PATTERNS, "random"]
 
 HEX_DIGITS = "0123456789abcdef"
-BASE64_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+CHARACTERS = {
+    "[A-Z]": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "[a-z]": "abcdefghijklmnopqrstuvwxyz",
+    "[0-9]": "0123456789",
+    "[+/]": "+/",
+}
 FALSE_DISCOVERIES = 0.05
-BINS_PER_UNIT = 4
+NOT_RANDOM = 0.001
+BINS_PER_UNIT = 10
 BINS = 40 * BINS_PER_UNIT
 
+# Places between two characters, and how often ordinary text has a switch there.
+LETTERS = "(?i)(?<=[a-z])(?=[a-z])"
+VOWEL_SWITCH = "(?i)(?<=[aeiouy])(?=[b-df-hj-np-tv-xz])|(?<=[b-df-hj-np-tv-xz])(?=[aeiouy])"
+KIND_SWITCH = "(?<=[a-z])(?=[A-Z])|(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])"
+CAPITALS = "(?<=[A-Z])(?=[A-Z])"
+VOWEL_SWITCHES = 0.6
+KIND_SWITCHES = 0.2
+HEX_LETTERS = 0.3
+
 SPAN = "array<struct<start:int,kind:int,end:int,found:string>>"
 
 
@@ -71,12 +93,12 @@ def _tail(z: Column) -> Column:
     return F.least(F.lit(1.0), F.exp(-0.717 * z - 0.416 * z * z))
 
 
-def _evidence(token: Column) -> Column:
-    """-log10 of the smallest of three p-values under randomness, corrected for three tests."""
+def _fit(token: Column) -> Column:
+    """Smallest of three p-values under randomness, corrected for three tests."""
     is_hex = token.rlike("^[0-9a-fA-F]+$")
     plain = F.when(is_hex, F.lower(token)).otherwise(F.translate(F.rtrim(token, F.lit("=")), "-_", "+/"))
-    alphabet = F.when(is_hex, F.lit(HEX_DIGITS)).otherwise(F.lit(BASE64_DIGITS))
-    size = F.when(is_hex, F.lit(16.0)).otherwise(F.lit(64.0))
+    held = F.concat(*(F.when(plain.rlike(x), F.lit(chars)).otherwise("") for x, chars in CHARACTERS.items()))
+    alphabet = F.when(is_hex, F.lit(HEX_DIGITS)).otherwise(held)
 
     def tests(x: Column) -> Column:
         n = F.size(x["codes"]).cast("double")
@@ -102,11 +124,38 @@ def _evidence(token: Column) -> Column:
         product = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - centre) * (p["b"] - centre))
         serial = product / ((k * k - 1) / 12) / F.sqrt(n - 1)
         least = F.least(_tail(uniform), _tail(runs), _tail(serial))
-        return -F.log10(F.greatest(F.least(3 * least, F.lit(1.0)), F.lit(1e-300)))
+        return F.least(3 * least, F.lit(1.0))
+
+    def numbered(x: Column) -> Column:
+        codes = F.transform(F.split(x["plain"], ""), lambda c: F.call_function("instr", x["alphabet"], c))
+        return F.struct(codes.alias("codes"), F.length(x["alphabet"]).cast("double").alias("size"))
+
+    # Lambdas bind each intermediate value, which would otherwise be worked out for every character.
+    parts = F.array(F.struct(plain.alias("plain"), alphabet.alias("alphabet")))
+    return F.element_at(F.transform(F.transform(parts, numbered), tests), 1)
+
+
+def _evidence(token: Column) -> Column:
+    """-log10 of the p-value under "the token is ordinary text"; 0 if it does not fit randomness."""
+
+    def places(pattern: str) -> Column:
+        return F.regexp_count(token, F.lit(pattern)).cast("double")
+
+    def deviate(found: Column, of: Column, share: float) -> Column:
+        return F.when(of > 0, (found - share * of) / F.sqrt(share * (1 - share) * of)).otherwise(0.0)
 
-    codes = F.transform(F.split(plain, ""), lambda c: F.call_function("instr", alphabet, c))
-    packed = F.array(F.struct(codes.alias("codes"), size.alias("size")))
-    return F.element_at(F.transform(packed, tests), 1)
+    kinds = [token.rlike(x) for x in ("[a-z]", "[A-Z]", "[0-9]")]
+    mixed = sum((x.cast("int") for x in kinds[1:]), kinds[0].cast("int")) > 1
+    switches = places(KIND_SWITCH) + F.when(kinds[0], places(CAPITALS)).otherwise(0.0)
+    unlike_words = -deviate(places(VOWEL_SWITCH), places(LETTERS), VOWEL_SWITCHES)
+    unlike_names = deviate(switches, F.length(token) - F.lit(1.0), KIND_SWITCHES)
+    z = F.when(mixed, (unlike_words + unlike_names) / 2**0.5).otherwise(unlike_words)
+    upper = F.when(z > 0, _tail(z) / 2).otherwise(1.0)
+    # Ordinary text seldom keeps to the six hexadecimal letters.
+    is_hex = token.rlike("^([0-9a-f]+|[0-9A-F]+)$")
+    rare = F.when(is_hex, F.regexp_count(token, F.lit("[A-Fa-f]")) * -math.log10(HEX_LETTERS)).otherwise(0.0)
+    evidence = rare - F.log10(F.greatest(upper, F.lit(1e-300)))
+    return F.when(_fit(token) < NOT_RANDOM, 0.0).otherwise(evidence)
 
 
 def _band(span: Column) -> Column:
@@ -119,7 +168,7 @@ def _bin(evidence: Column) -> Column:
 
 
 def _cuts(tokens: DataFrame) -> dict[int, int]:
-    """For each length band, the lowest evidence bin that counts as ordinary text."""
+    """For each length band, the lowest evidence bin whose tokens are reported."""
     counts = tokens.select(F.explode("tokens").alias("t")).groupBy("t.band", "t.bin").count().collect()
     cuts = {}
     for band in {r.band for r in counts}:
@@ -144,22 +193,19 @@ def find_secrets(documents: DataFrame, keep: list[str] | None = None) -> DataFra
     known = F.concat(*(_spans(text, p, i, n) for i, (p, n) in enumerate(PATTERNS.values())))
     columns = keep or [x for x in documents.columns if x != "secrets"]
     scanned = documents.select(
-        F.struct(*columns).alias("row"), known.alias("known"), _spans(text, TOKEN, 3, 20).alias("long")
+        F.struct(*columns).alias("row"), known.alias("known"), _spans(text, TOKEN, 3, SHORTEST).alias("long")
     )
-    mixed = F.filter(
-        "long",
-        lambda t: t["found"].rlike("[0-9]")
-        & t["found"].rlike("[A-Za-z]")
-        & ~F.exists("known", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
+    unknown = F.filter(
+        "long", lambda t: ~F.exists("known", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
     )
     judged = F.transform(
-        mixed,
+        unknown,
         lambda t: F.struct(t.alias("span"), _band(t).alias("band"), _bin(_evidence(t["found"])).alias("bin")),
     )
     tokens = saved(scanned.select("row", "known", judged.alias("tokens")))
     cuts = _cuts(tokens)
     limit = F.create_map(*(F.lit(x) for pair in (cuts or {0: 0}).items() for x in pair))
-    random = F.filter("tokens", lambda t: t["bin"] < F.element_at(limit, t["band"]))
+    random = F.filter("tokens", lambda t: t["bin"] >= F.element_at(limit, t["band"]))
     spans = F.array_sort(F.concat("known", F.transform(random, lambda t: t["span"])))
     return tokens.select("row.*", spans.alias("secrets"))
 
