@@ -1,5 +1,7 @@
 """URL verdicts, reply trees and their formatted text."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from wearwatch.llm.chat_format import format_reply_trees, read_turns
@@ -72,3 +74,27 @@ def test_best_branch_and_reversible_text(spark):
     assert [tuple(t) for t in result[None].turns] == [("user", "no id")]
     assert format_reply_trees(messages, branches=2).where("conv_id = 1").count() == 2
     assert format_reply_trees(messages.limit(0)).collect() == []
+
+
+def test_branches_equal_plain_search(spark):
+    rng = random.Random(6)
+    rows = []
+    for tree in range(12):
+        parents = {i: rng.choice([None, 500, *range(max(0, i - 4), i)]) if i else None for i in range(rng.randrange(1, 40))}
+        rows += [(tree, i, p, rng.choice(["user", "assistant"]), f"t{i}", float(rng.randrange(4))) for i, p in parents.items()]
+    rows += [(3, 0, None, "zz", "repeated id", 9.0), (3, None, 0, "user", "no id", 9.0), (3, 70, 71, "user", "circle", 9.0), (3, 71, 70, "user", "circle", 9.0)]
+    schema = "conv_id long, id long, parent long, role string, text string, score double"
+    found = format_reply_trees(spark.createDataFrame(rows, schema), branches=3).withColumn("turns", read_turns(F.col("formatted"))).collect()
+    result = {(r.conv_id, r.branch): [tuple(t) for t in r.turns] for r in found}
+    want = {}
+    for tree in range(12):
+        known = {r[1]: r for r in rows if r[0] == tree and r[1] is not None and r[4] != "circle" and r[3] != "zz"}
+        paths = []
+        for end in set(known) - {r[2] for r in known.values()}:
+            path = [known[end]]
+            while path[0][2] in known:
+                path.insert(0, known[path[0][2]])
+            paths.append((-sum(r[5] for r in path) / len(path), -len(path), end, [(r[3], r[4]) for r in path]))
+        want |= {(tree, k): path[3] for k, path in enumerate(sorted(paths)[:3], 1)}
+    assert result == want
+    assert all(r.formatted[s.start : s.end].startswith("t") for r in found for s in r.loss)
