@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wearwatch.llm.decontamination import drop_contaminated
 from wearwatch.llm.language_id import UNKNOWN, fit_language_model, predict_language
 from wearwatch.llm.ngram_join import near_duplicate_components
-from wearwatch.llm.saved import saved
+from wearwatch.llm.saved import last_table_kept, saved
 from wearwatch.llm.secret_scan import find_secrets, redact
 from wearwatch.llm.source_mixing import mix_sources, with_domain
 
@@ -73,8 +73,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is written and read again."""
+    """Apply all stages to the documents table; each stage's result is written and read again.
+
+    The last result stays in the shared work folder; all tables written on the way are deleted.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, tables_dir))
+    with last_table_kept(spark):
+        for _, stage in STAGES:
+            docs = saved(stage(spark, docs, tables_dir))
     return docs

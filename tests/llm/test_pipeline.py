@@ -1,10 +1,12 @@
 """Each stage of the corpus pipeline on small tables, and all of them together."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline as p
+from wearwatch.session import work_path
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, "
           "score string, ambiguous string, lang_pred string, secrets string, mix_0 string, whole string, document string")
@@ -72,5 +74,9 @@ def test_mix_keeps_columns_and_adds_the_epoch(spark, tables):
 def test_all_stages(spark, tables, empty):
     rows = [(i, prose(lang, i), lang) for i, lang in enumerate(["aa", "bb"] * 20)] + [(50, None, None), (51, prose("aa", 0), "aa")]
     documents(spark, [] if empty else rows).write.parquet(f"{tables[0]}/documents.parquet")
-    found = {r.doc_id for r in p.run(spark, tables[0]).collect()}
+    work = Path(work_path(spark, "llm", fresh=False))
+    before = set(work.glob("*"))
+    mixed = p.run(spark, tables[0])
+    assert len(set(work.glob("*")) - before) == 1, "only the result stays"
+    found = {r.doc_id for r in mixed.collect()}
     assert found == set() if empty else found and found <= set(range(40))
