@@ -89,6 +89,14 @@ def test_grid_ranks(parsed, tmp_path):
     assert (best.params["trees"], best.params["depth"]) == (top["n_trees"], top["max_depth"])
 
 
+def test_search_and_refit_label_the_rows_once(parsed, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(T.L, "label_rul", lambda *a, run=T.L.label_rul: calls.append(a) or run(*a))
+    one = dataclasses.replace(GRID, trees=(2,), depths=(2,))
+    T.grid_search(parsed, one, str(tmp_path / "folds"))[1].release()
+    assert len(calls) == 1
+
+
 def test_a_stopped_search_goes_on(spark, parsed, tmp_path, monkeypatch):
     path, data = str(tmp_path / "folds"), T.prepare(parsed, GRID)
     whole = T.search_settings(data, GRID, str(tmp_path / "other"))

@@ -82,3 +82,26 @@ def test_rejects_with_reasons(spark):
     assert set(ok) == {4, 5}
     assert ok[4].cycle == 7 and ok[4].op_setting_1 == 0.1 and ok[4].sensor_21 is None
     assert ok[5].op_setting_3 == 100.0 and ok[5].sensor_1 is None
+
+
+def test_whole_lines_and_single_tokens_are_checked_alike(spark):
+    # Made-up lines at the edges of what parses.
+    texts = ["1 2 nan NaN +5 .5 5. 1e5", "1 2 \t 3 ", "﻿ 1\t2 NAN", "1 2 1d", "1 2 Infinity", "1 2 -nan", "1 2 3\n",
+             "99999999999999999999 1", "0000000000000000000001 5 1.5", "1 2 " + "3 " * 24, "1 2 " + "3 " * 25, "+1 -2 -0"]
+    df = spark.createDataFrame([(i, "a/train_x.txt", i, text) for i, text in enumerate(texts)],
+                               "line_id BIGINT, source_file STRING, line_no BIGINT, line STRING")
+    ok = {r.line_id: r for r in TF.parse_training_lines(df).collect()}
+    rejected = {r.line_id for r in TF.training_line_rejects(df).collect()}
+    tokens = TF.tokenized_training_lines(df).collect()
+    assert set(ok) == {r.line_id for r in tokens if r.reason is None} == {0, 1, 2, 8, 9, 11}
+    assert rejected == {r.line_id for r in tokens if r.reason}
+    assert ok[0][4:11] == (None, None, 5.0, 0.5, 5.0, 100000.0, None)
+    assert (ok[2].unit_id, ok[2].cycle, ok[2].op_setting_1) == (1, 2, None)
+    assert (ok[8].unit_id, ok[11].unit_id, ok[11].cycle, ok[9].sensor_21) == (1, 1, -2, 3.0)
+
+
+def test_lines_are_split_once_per_row(spark):
+    df = spark.createDataFrame([(1, "train_x.txt", 1, "1 2 3")],
+                               "line_id BIGINT, source_file STRING, line_no BIGINT, line STRING")
+    plan = TF.parse_training_lines(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") <= 1
