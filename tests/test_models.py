@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wearwatch import config
 from wearwatch.operators import features as FE
 from wearwatch.operators import training as T
+from wearwatch.operators.boosting import staged_errors
 from wearwatch.plans import training_data_jobs as TD
 
 SMALL = dataclasses.replace(config.RECIPES["fixed"], trees=(12,), depths=(3,), rates=(0.2,))
@@ -118,6 +119,24 @@ def test_search_errors_are_close_to_a_distributed_fit(parsed):
     assert errors["rmse"].mean() == pytest.approx(fit.metrics["rmse"], rel=0.15)
 
 
+def test_every_training_row_takes_part_in_the_search(spark, parsed):
+    """30,000 made-up copies of a few rows: each one is fitted or held out, in one task or in several."""
+    one = dataclasses.replace(GRID, trees=(3, 6), depths=(3,))
+    copies = parsed.limit(1500).crossJoin(spark.range(20)).withColumns({
+        "line_id": F.col("line_id") * 20 + F.col("id"), "source_file": F.concat_ws("/", "id", "source_file")})
+    data, settings = T.kept_data(copies, one), [(3, 0.2, f) for f in range(3)]
+    alone = T.fold_errors(data, one, settings).orderBy("fold", "n_trees").collect()
+    shared = T.fold_errors(data, dataclasses.replace(one, task_rows=5000), settings).orderBy("fold", "n_trees").collect()
+    stage = T.feature_stage(data).transform(data.rows.filter("split = 'train'").withColumn("fold", FE.fold_column(3)))
+    rows = stage.toPandas().sort_values("line_id")
+    data.kept.unpersist()
+    x = rows[[f"f_{i}" for i in range(len(data.feature_names))]].to_numpy()
+    whole = [staged_errors(x, rows["label"].to_numpy(), rows["fold"].to_numpy() == f, 6, 3, 0.2) for f in range(3)]
+    assert [r.rmse for r in alone] == pytest.approx([e[k - 1] for e in whole for k in (3, 6)])
+    assert [r[:4] for r in shared] == [r[:4] for r in alone] and len(alone) == 6
+    assert [r.rmse for r in shared] == pytest.approx([r.rmse for r in alone], rel=0.02)
+
+
 def test_more_rows_use_more_tasks(parsed):
     small = T.fit_recipe(parsed, dataclasses.replace(SMALL, trees=(1,), task_rows=500))
     assert small.cached.rdd.getNumPartitions() == -(-parsed.count() // 500)
