@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from wearwatch.plans import payload_sql as PQ
@@ -98,3 +99,24 @@ def test_request_stream_restart_equals_batch(spark, odd, tmp_path):
                                 "payload_id BIGINT, unit_id BIGINT, received_at TIMESTAMP, "
                                 "reason STRING, field STRING, body STRING")
     assert_same(rejects, odd, PQ.PAYLOAD_REJECTS_SQL)
+
+
+def test_accepted_readings_are_not_read_back(spark, sf001, tmp_path, monkeypatch):
+    from wearwatch.streaming import monitor as MON
+
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    os.makedirs(tables)
+    _split_table(sf001, tables, "engine_readings", ["ingested_at", "reading_id"], 2)
+    folders, read = [], MON.read_appended
+
+    def watched(*args, **kw):
+        stored = read(*args, **kw)
+        files = [r.f for r in stored.select(F.input_file_name().alias("f")).distinct().collect()]
+        folders.append({os.path.basename(os.path.dirname(f)) for f in files})
+        return stored
+
+    monkeypatch.setattr(MON, "read_appended", watched)
+    J.run_monitor(spark, tables, out, parts=("ordered",), max_files_per_trigger=1)
+    # Each micro-batch reads what earlier ones accepted, not what it has just written itself.
+    assert folders == [set(), {"batch_id=0"}]
+    assert_same(MON.read_version(spark, f"{out}/late", MON.LATE_SCHEMA), sf001, Q.STREAM_LATE_READINGS_SQL)

@@ -74,12 +74,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_appended(spark: SparkSession, path: str, schema: str, below: int | None = None
+                  ) -> DataFrame:
+    """The rows of an append table (of micro-batches below ``below`` if given)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return spark.createDataFrame([], schema)
     cols = [c.split(" ")[0] for c in schema.split(", ")]
-    return spark.read.parquet(path).select(*cols)
+    stored = spark.read.parquet(path)
+    if below is not None:
+        stored = stored.filter(F.col("batch_id") < F.lit(below))
+    return stored.select(*cols)
 
 
 def insert_absent(spark: SparkSession, batch: DataFrame, path: str, key: str, arrived: str,
@@ -200,10 +205,11 @@ def ordered_batch(out_dir: str, history: int = config.HISTORY_LENGTH,
         write_version(MO.prediction_history(tails, history, current).join(current, "unit_id"),
                       f"{out_dir}/history", batch_id)
 
-        # A dropped row is a repeat when its reading_id was accepted before.
+        # A dropped row is a repeat when its reading_id was accepted before. This micro-batch's
+        # accepted readings are still at hand; only those of earlier ones are read.
         dropped = arrivals.filter("NOT accepted")
-        stored = same_arrivals(read_appended(spark, f"{out_dir}/accepted", ACCEPTED_SCHEMA), dropped,
-                               "ingested_at")
+        stored = read_appended(spark, f"{out_dir}/accepted", ACCEPTED_SCHEMA, below=batch_id)
+        stored = same_arrivals(stored.unionByName(accepted), dropped, "ingested_at")
         seen = (stored.select("reading_id").join(dropped.select("reading_id"), "reading_id", "left_semi")
                 .dropDuplicates(["reading_id"]).withColumn("_seen", F.lit(True)))
         partial = dropped.join(seen, "reading_id", "left").groupBy("unit_id").agg(
