@@ -120,3 +120,16 @@ def test_accepted_readings_are_not_read_back(spark, sf001, tmp_path, monkeypatch
     # Each micro-batch reads what earlier ones accepted, not what it has just written itself.
     assert folders == [set(), {"batch_id=0"}]
     assert_same(MON.read_version(spark, f"{out}/late", MON.LATE_SCHEMA), sf001, Q.STREAM_LATE_READINGS_SQL)
+
+
+def test_arrivals_are_scanned_once(spark, sf001):
+    from tests.test_plans import executed_plan, final_plan
+    from wearwatch.sources.tables import read_table
+    from wearwatch.streaming import monitor as MON
+    from wearwatch.streaming import ordered_state as O
+
+    arrivals = MON.ordered_stream(read_table(spark, sf001, "engine_readings"))
+    state = spark.createDataFrame([], O.STATE_SCHEMA)
+    plan = final_plan(executed_plan(O.mark_accepted(O.after_state(arrivals, state))))
+    uses = [line for line in plan if "hashpartitioning(unit_id" in line and "REPARTITION_BY_COL" in line]
+    assert any("ReusedExchange" in line for line in uses), "\n".join(plan)

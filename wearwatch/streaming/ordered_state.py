@@ -37,13 +37,15 @@ def mark_accepted(arrivals: DataFrame) -> DataFrame:
     Carried rows have no arrival time and come first.
     """
     day = F.coalesce(F.to_date("ingested_at"), F.lit("0001-01-01").cast("date"))
-    rows = arrivals.withColumn("_day", day).repartition("unit_id", "_day")
+    dealt = arrivals.withColumn("_day", day).repartition("unit_id", "_day")
     order = Window.partitionBy("unit_id", "_day").orderBy("ingested_at", "reading_id")
-    rows = rows.withColumn("_same_day", F.max("seq").over(
+    rows = dealt.withColumn("_same_day", F.max("seq").over(
         order.rowsBetween(Window.unboundedPreceding, -1)))
-    days = rows.groupBy("unit_id", "_day").agg(F.max("seq").alias("_top"))
+    # A day is summed up by its whole reading with the highest seq. So the summaries need the
+    # same columns as the rows, and Spark scans and shuffles the arrivals once for both.
+    days = dealt.groupBy("unit_id", "_day").agg(F.max_by(F.struct(*arrivals.columns), "seq").alias("_top"))
     before = Window.partitionBy("unit_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("unit_id", "_day", F.max("_top").over(before).alias("_earlier"))
+    days = days.select("unit_id", "_day", F.max("_top.seq").over(before).alias("_earlier"))
     above = F.col("seq") > F.greatest("_same_day", "_earlier")
     marked = rows.join(days, ["unit_id", "_day"]).withColumn("accepted", F.coalesce(above, F.lit(True)))
     return marked.drop("_day", "_same_day", "_earlier")
